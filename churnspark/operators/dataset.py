@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspark.columns import CARD, CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
@@ -89,13 +89,19 @@ def input_columns(levels: Mapping[str, Sequence[str]]) -> list[str]:
     return [*NUMERIC_INPUTS, *dummy_columns(levels)]
 
 
+def input_expressions(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """Each model input as an expression over the feature table, in dataset
+    order: numeric inputs with nulls as 0, then 0/1 dummies."""
+    exprs: dict[str, Column] = {c: F.coalesce(F.col(c), F.lit(0)) for c in NUMERIC_INPUTS}
+    for v, vals in levels.items():
+        for lv in list(vals)[1:]:
+            exprs[dummy_name(v, lv)] = F.col(v).eqNullSafe(F.lit(lv)).cast("int")
+    return exprs
+
+
 def model_dataset(features: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Card, the 12 numeric inputs (nulls as 0), the label, then the dummies."""
-    numeric = [F.coalesce(F.col(c), F.lit(0).cast(features.schema[c].dataType)).alias(c)
-               for c in NUMERIC_INPUTS]
-    dummies = [
-        F.col(v).eqNullSafe(F.lit(lv)).cast("int").alias(dummy_name(v, lv))
-        for v, vals in levels.items()
-        for lv in list(vals)[1:]
-    ]
+    exprs = input_expressions(levels)
+    numeric = [exprs[c].alias(c) for c in NUMERIC_INPUTS]
+    dummies = [exprs[c].alias(c) for c in dummy_columns(levels)]
     return features.select(F.col(CARD), *numeric, F.col(LABEL), *dummies)
