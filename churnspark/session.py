@@ -59,3 +59,29 @@ def case_sensitive(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Write an empty ``_READY`` marker inside ``path``."""
+    p, fs = _fs(spark, path.rstrip("/") + "/_READY")
+    fs.create(p, True).close()
+
+
+def content_signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to key cached results."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    status = fs.getFileStatus(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
