@@ -1,11 +1,12 @@
 """Per-customer features and the churn label.
 
-Every feature is one column of a single ``groupBy(card)`` over the sales lines,
-so Spark computes partial aggregates map-side and shuffles one small row per
-card and task; a card holding a large share of all lines costs no more than any
-other. Exact distinct counts (purchase timestamps, stores) come from a narrow
-two-level aggregation instead of a per-card set, so no task ever holds one
-card's whole history.
+Sums, counts, first and last sale and the latest demographics are one
+``groupBy(card)`` over the sales lines, so Spark computes partial aggregates
+map-side and shuffles one small row per card and task; a card holding a large
+share of all lines costs no more than any other. Exact distinct counts
+(purchase timestamps, stores) and modes (region, month, weekday) come from one
+narrow count of ``(card, value)`` keys instead of per-card sets or maps, so no
+task ever holds one card's whole history.
 
 The reference date ``ref`` is the latest sale time of the cleaned lines, never
 the clock. It is a scalar subquery: Spark evaluates it once and inlines it.
@@ -91,37 +92,88 @@ def _aggregates(ref: Column, trend_days: int) -> list[Column]:
         F.count(NET).alias(_NET_N),
         money_sum(F.when(recent, F.col(NET))).alias(_NET_RECENT),
         money_sum(F.when(~recent, F.col(NET))).alias(_NET_EARLIER),
-        F.mode(REGION, True).alias(_REGION_MODE),
         latest_non_null(F.col(REGION), F.col(TS)).alias(_REGION_LATEST),
-        F.mode(month_of(F.col(TS)), True).alias(_MONTH_MODE),
-        F.mode(weekday_of(F.col(TS)), True).alias(_DOW_MODE),
         latest_non_null(F.col(AGE), F.col(TS)).alias(_AGE_LATEST),
         latest_non_null(F.col(SEX), F.col(TS)).alias(_SEX_LATEST),
     ]
 
 
-def distinct_counts(sales: DataFrame) -> DataFrame:
-    """Exact distinct sale times and distinct non-null stores per card.
+# Kinds of per-card value counts: distinct sale times, distinct stores,
+# and the modal region, month and weekday.
+_KIND_TIMES, _KIND_STORES, _KIND_REGION, _KIND_MONTH, _KIND_DOW = range(5)
+_KIND_OUTPUT = {
+    _KIND_TIMES: _N_TIMES,
+    _KIND_STORES: _N_STORES,
+    _KIND_REGION: _REGION_MODE,
+    _KIND_MONTH: _MONTH_MODE,
+    _KIND_DOW: _DOW_MODE,
+}
+
 
-    Each line yields two narrow keys, ``(card, ts)`` and ``(card, store)``;
-    Spark de-duplicates them map-side, shuffles the distinct keys by their
-    full value (so one busy card spreads over many tasks) and counts per card
-    with another partial aggregate.
+def value_profile(sales: DataFrame, kinds: Sequence[int]) -> DataFrame:
+    """Exact distinct counts and modes per card from one narrow pass.
+
+    Each line yields one small key per requested kind: ``(card, kind,
+    value)``. Spark counts the keys map-side, shuffles the counted keys by
+    their full value (so one busy card spreads over many tasks), and a
+    second partial aggregate per card counts distinct values or picks the
+    most frequent one (ties to the smallest). No task holds a card's lines,
+    and a mode is a plain ``min`` over ``(-count, value)``.
     """
-    keys = sales.select(
-        CARD,
-        F.inline(
-            F.array(
-                F.struct(F.col(TS).alias("t"), F.lit(None).cast("string").alias("s")),
-                F.struct(F.lit(None).cast("timestamp_ntz").alias("t"), F.col(STORE).alias("s")),
-            )
-        ),
-    )
-    return (
-        keys.distinct()
-        .groupBy(CARD)
-        .agg(F.count("t").alias(_N_TIMES), F.count("s").alias(_N_STORES))
+    null_t = F.lit(None).cast("timestamp_ntz")
+    null_s = F.lit(None).cast("string")
+    null_n = F.lit(None).cast("int")
+    make = {
+        _KIND_TIMES: (F.col(TS), null_s, null_n),
+        _KIND_STORES: (null_t, F.col(STORE), null_n),
+        _KIND_REGION: (null_t, F.col(REGION), null_n),
+        _KIND_MONTH: (null_t, null_s, month_of(F.col(TS))),
+        _KIND_DOW: (null_t, null_s, weekday_of(F.col(TS))),
+    }
+    structs = [
+        F.struct(F.lit(k).alias("k"), t.alias("t"), sv.alias("s"), n.alias("n"))
+        for k in kinds
+        for t, sv, n in [make[k]]
+    ]
+    keys = sales.select(CARD, F.inline(F.array(*structs))).where(
+        F.col("t").isNotNull() | F.col("s").isNotNull() | F.col("n").isNotNull()
     )
+    counted = keys.groupBy(CARD, "k", "t", "s", "n").agg(F.count(F.lit(1)).alias("c"))
+    kind = F.col("k")
+
+    def mode(k: int, value: str) -> Column:
+        top = F.struct((-F.col("c")).alias("c"), F.col(value).alias("v"))
+        return F.min(F.when(kind == k, top))["v"]
+
+    aggs = {
+        _KIND_TIMES: F.count_if(kind == _KIND_TIMES),
+        _KIND_STORES: F.count_if(kind == _KIND_STORES),
+        _KIND_REGION: mode(_KIND_REGION, "s"),
+        _KIND_MONTH: mode(_KIND_MONTH, "n"),
+        _KIND_DOW: mode(_KIND_DOW, "n"),
+    }
+    return counted.groupBy(CARD).agg(*[aggs[k].alias(_KIND_OUTPUT[k]) for k in kinds])
+
+
+def distinct_counts(sales: DataFrame) -> DataFrame:
+    """Exact distinct sale times and distinct non-null stores per card."""
+    return value_profile(sales, [_KIND_TIMES, _KIND_STORES])
+
+
+def _kinds_needed(columns: Sequence[str], profile: str) -> list[int]:
+    kinds = []
+    if "DIAS_CON_COMPRA" in columns:
+        kinds.append(_KIND_TIMES)
+    if "FARMACIAS_DISTINTAS" in columns:
+        kinds.append(_KIND_STORES)
+    if profile == "mode":
+        if "REGION_MAS_FRECUENTE" in columns:
+            kinds.append(_KIND_REGION)
+        if "MES_FRECUENTE" in columns:
+            kinds.append(_KIND_MONTH)
+        if "DOW_FRECUENTE" in columns:
+            kinds.append(_KIND_DOW)
+    return kinds
 
 
 def _derived(ref: Column, churn_days: int, profile: str) -> dict[str, Column]:
@@ -143,14 +195,14 @@ def _derived(ref: Column, churn_days: int, profile: str) -> dict[str, Column]:
         CARD: F.col(CARD),
         "FECHA_PRIMERA_COMPRA": first,
         "FECHA_ULTIMA_COMPRA": last,
-        "DIAS_CON_COMPRA": F.col(_N_TIMES).cast("bigint"),
+        "DIAS_CON_COMPRA": F.coalesce(F.col(_N_TIMES), F.lit(0)).cast("bigint"),
         "TOTAL_UNIDADES": F.col(_UNITS),
         "MNT_BRUTO_PROM": gross_mean,
         "MNT_BRUTO_TOT": F.coalesce(F.col(_GROSS_SUM).cast("double"), F.lit(0.0)),
         "MNT_NETO_PROM": net_mean,
         "MNT_NETO_TOT": net_total,
         "TOTAL_TICKETS": tickets,
-        "FARMACIAS_DISTINTAS": F.col(_N_STORES).cast("bigint"),
+        "FARMACIAS_DISTINTAS": F.coalesce(F.col(_N_STORES), F.lit(0)).cast("bigint"),
         "REGION_MAS_FRECUENTE": region,
         AGE: F.col(_AGE_LATEST),
         SEX: F.col(_SEX_LATEST),
@@ -190,7 +242,8 @@ def customer_metrics(
     region, month and weekday; ``"latest"`` gives the latest region and the
     month and weekday of the last sale, with 0 for a mean over no values.
     Only the aggregates the requested columns need are computed: Catalyst
-    prunes the rest, and the distinct-count branch is joined only when asked.
+    prunes the rest, and the value-count branch (distinct counts and modes)
+    covers only the requested kinds and is joined only when needed.
     """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, got {profile!r}")
@@ -199,8 +252,9 @@ def customer_metrics(
         raise ValueError(f"unknown customer columns: {unknown}")
     ref = reference_value(sales)
     agg = sales.groupBy(CARD).agg(*_aggregates(ref, trend_days))
-    if {"DIAS_CON_COMPRA", "FARMACIAS_DISTINTAS"} & set(columns):
-        agg = agg.join(distinct_counts(sales), CARD)
+    kinds = _kinds_needed(columns, profile)
+    if kinds:
+        agg = agg.join(value_profile(sales, kinds), CARD, "left")
     derived = _derived(ref, churn_days, profile)
     return agg.select(*[derived[c].alias(c) for c in columns])
 
