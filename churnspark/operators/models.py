@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from churnspark.columns import CARD, LABEL
 
@@ -107,7 +108,7 @@ def load_fitted(path: str, model: str):
     return cls.load(path)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _strict_threshold(t: pd.Series) -> pd.Series:
     # MLlib sends x <= t to the left child; x < nextafter(t, +inf) is the same set.
     return pd.Series(np.nextafter(t.to_numpy(dtype=np.float64), np.inf))
