@@ -47,3 +47,57 @@ def test_matches_duckdb(spark, request, folder, name, query, sql):
 def test_one_hot_levels(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(q.one_hot_levels(spark, root), root, q.ONE_HOT_LEVELS_SQL, ["pos_lines"])
+
+
+def test_hand_fixture(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from churnspark.operators.features import customer_features, latest_profile_features
+    from churnspark.sources.tables import bind_sales_columns, clean_sales
+
+    def d(s):
+        return dt.datetime.fromisoformat(s) if s else None
+
+    def m(x):
+        return Decimal(x) if x is not None else None
+
+    # Invented sales lines covering mode against latest, trailing nulls,
+    # exactly 90 and 91 days, tied modes, an all-null card and dropped lines.
+    raw = [
+        ("2024-01-15", "S1", "Norte", "001", 30.0, "F", 2.0, "120", "100", 1.0),
+        ("2024-01-15", "S2", "Norte", "001", 30.0, "F", 1.0, "60", "50", 1.0),
+        ("2024-06-30", "S1", "Sur", "001", None, None, 3.0, "360", "300", 2.0),
+        ("2024-04-01", "S1", "Sur", "002", 45.0, "M", 1.0, "96", "80", 1.0),
+        ("2024-03-31", "S3", "Centro", "003", 60.0, "F", 1.0, "48", "40", 0.0),
+        ("2024-05-10", "S2", "Sur", "004", 25.0, "M", 1.0, "24", "20", 1.0),
+        ("2024-06-03", "S2", "Biobío", "004", 26.0, "M", 1.0, None, None, 1.0),
+        ("2023-12-01", None, None, "005", None, None, None, None, None, None),
+        (None, "S1", "Norte", "006", 50.0, "F", 1.0, "12", "10", 1.0),
+        ("2024-12-31", "S1", "Norte", None, 50.0, "F", 1.0, "12", "10", 1.0),
+    ]
+    rows = [(d(a), b, c, k, e, s, u, m(g), m(n), t) for a, b, c, k, e, s, u, g, n, t in raw]
+    from churnspark.columns import SALES_DDL
+
+    sales = clean_sales(bind_sales_columns(spark.createDataFrame(rows, SALES_DDL)))
+    f = {r.COD_NRO_TARJETA: r for r in customer_features(sales).collect()}
+    assert set(f) == {"001", "002", "003", "004", "005"}
+    assert [f[k].DIAS_CON_COMPRA for k in sorted(f)] == [2, 1, 1, 2, 1]
+    assert [f[k].TOTAL_UNIDADES for k in sorted(f)] == [6, 1, 1, 2, 0]
+    assert [f[k].MNT_NETO_PROM for k in sorted(f)] == [150, 80, 40, 20, None]
+    assert [f[k].FARMACIAS_DISTINTAS for k in sorted(f)] == [2, 1, 1, 1, 0]
+    assert [f[k].REGION_MAS_FRECUENTE for k in sorted(f)] == ["Norte", "Sur", "Centro", "Biobío", None]
+    assert [f[k].EDAD for k in sorted(f)] == [30, 45, 60, 26, None]
+    assert [f[k].DIAS_DESDE_ULTIMA for k in sorted(f)] == [0, 90, 91, 27, 212]
+    assert [f[k].ANTIGUEDAD_CLIENTE for k in sorted(f)] == [167, 90, 91, 51, 212]
+    assert [round(f[k].FRECUENCIA_MENSUAL, 6) for k in sorted(f)] == [0.609137, 0.25, 0, 0.740741, 0]
+    assert [f[k].TICKET_PROMEDIO for k in sorted(f)] == [112.5, 80, 0, 10, 0]
+    assert [f[k].MES_FRECUENTE for k in sorted(f)] == [1, 4, 3, 5, 12]
+    assert [f[k].DOW_FRECUENTE for k in sorted(f)] == [0, 0, 6, 0, 4]
+    assert [round(f[k].VAR_GASTO_90, 6) for k in sorted(f)] == [1, -1, -1, 20000000, 0]
+    assert [f[k].ABANDONO for k in sorted(f)] == [0, 0, 1, 0, 1]
+    latest = {r.COD_NRO_TARJETA: r for r in latest_profile_features(sales).collect()}
+    assert (latest["001"].REGION_MAS_FRECUENTE, latest["001"].MES_FRECUENTE,
+            latest["001"].DOW_FRECUENTE) == ("Sur", 6, 6)
+    assert latest["004"].MES_FRECUENTE == 6
+    assert latest["005"].MNT_NETO_PROM == 0
