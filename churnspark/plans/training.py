@@ -108,10 +108,22 @@ def _prepared(features: DataFrame, levels, test_size: float, seed: int, key: str
     return Prepared(features, levels, assembled, split.checkpoint(), key)
 
 
+def content_key(prepared: Prepared) -> str:
+    """Row count and an order-independent hash of every card, label and
+    input vector: equal data gives an equal key, whatever its source."""
+    from pyspark.ml.functions import vector_to_array
+
+    h = F.xxhash64(F.col(CARD), F.col(LABEL), vector_to_array(F.col(models.VECTOR)))
+    row = prepared.assembled.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")
+    ).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def _model_dir(spark: SparkSession, prepared: Prepared, model: str, seed: int,
                test_size: float, overrides: dict) -> str:
     spec = json.dumps(
-        [prepared.source_key, model, seed, test_size, sorted(overrides.items()),
+        [content_key(prepared), model, seed, test_size, sorted(overrides.items()),
          prepared.inputs, spark.version],
         default=str,
     )
