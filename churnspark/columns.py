@@ -1,6 +1,6 @@
 """Column names, defaults and labels shared by every job.
 
-Column names and band labels are the data contract of the sales exports and
+Column names and band labels are part of the data format of the sales exports and
 of the stored outputs, so they keep their original Spanish spelling.
 """
 

@@ -212,6 +212,14 @@ def model_inputs(
     ]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Round-robin rows over at least two tasks per core before Python-heavy
+    per-row work, so a small, coalesced table still uses every core."""
+    sc = rows.sparkSession.sparkContext
+    want = 2 * sc.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= want else rows.repartition(want)
+
+
 def score(
     rows: DataFrame,
     ensembles: Mapping[str, Ensemble],
@@ -243,7 +251,7 @@ def score(
                 arrays += [pa.array([name] * batch.num_rows, pa.string()), pa.array(p, pa.float64())]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "model", "p_abandono"])
 
-    return rows.mapInArrow(run, out_schema)
+    return spread(rows).mapInArrow(run, out_schema)
 
 
 def gain_importance(nodes: DataFrame, model_col: str = "model") -> DataFrame:
