@@ -2,9 +2,10 @@
 
 Jobs that store tables or cut lineage use the shared folder named by the
 session's ``spark.checkpoint.dir``. A local session without that setting gets
-a fresh private folder, so single-machine runs and tests work unchanged; a
-cluster session without it is an error, because a machine-local folder is not
-visible to every executor.
+one fixed folder under the system temporary folder, so single-machine runs
+and tests work unchanged and find saved models again; a cluster session
+without it is an error, because a machine-local folder is not visible to
+every executor.
 """
 
 from __future__ import annotations
@@ -20,20 +21,24 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if needed."""
+    """The session's shared folder, set up as Spark's checkpoint folder.
+
+    ``spark.checkpoint.dir`` names it. A local session without the setting
+    uses one fixed folder under the system temporary folder, so saved models
+    are found again by later local sessions; on a cluster the setting is
+    required.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors"
             )
-        configured = tempfile.mkdtemp(prefix="churnspark-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        configured = os.path.join(tempfile.gettempdir(), "churnspark-shared")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
