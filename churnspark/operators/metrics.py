@@ -171,13 +171,7 @@ def _ranked(df: DataFrame, keys: Sequence[str], score: str, label: str, buckets:
     )
 
 
-def _roc_auc(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Exact ROC AUC per group: the share of (positive, negative) pairs where
-    the positive scores higher, ties counting half; null if a class is absent.
-    """
-    r = _ranked(df, keys, score, label, buckets)
+def _roc_from_ranked(r: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = F.col("_pos").cast("double") * (
         F.col("_neg_below").cast("double") + 0.5 * F.col("_neg").cast("double")
     )
@@ -188,13 +182,7 @@ def _roc_auc(
     return agg.select(*keys, F.when(denom > 0, F.col("_num") / denom).alias("roc_auc"))
 
 
-def _average_precision(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Average precision per group: over distinct scores from the highest,
-    the recall gained at each score times the precision of predicting churn
-    for rows scoring at least it. Null if no row is positive."""
-    r = _ranked(df, keys, score, label, buckets)
+def _ap_from_ranked(r: DataFrame, keys: Sequence[str]) -> DataFrame:
     tp = F.col("_P") - F.col("_pos_below")
     at_least = (F.col("_P") + F.col("_N")) - F.col("_pos_below") - F.col("_neg_below")
     term = F.col("_pos").cast("double") / F.col("_P") * (tp / at_least)
@@ -206,6 +194,24 @@ def _average_precision(
     )
 
 
+def _roc_auc(
+    df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Exact ROC AUC per group: the share of (positive, negative) pairs where
+    the positive scores higher, ties counting half; null if a class is absent.
+    """
+    return _roc_from_ranked(_ranked(df, keys, score, label, buckets), keys)
+
+
+def _average_precision(
+    df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Average precision per group: over distinct scores from the highest,
+    the recall gained at each score times the precision of predicting churn
+    for rows scoring at least it. Null if no row is positive."""
+    return _ap_from_ranked(_ranked(df, keys, score, label, buckets), keys)
+
+
 def _approx_roc_auc(
     df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 10_000
 ) -> DataFrame:
@@ -252,8 +258,9 @@ def _evaluation_report(
 ) -> DataFrame:
     """Classification report, ROC AUC and average precision, one row per group."""
     report = report_from_counts(_confusion_counts(df, keys, score, label), keys)
-    return report.join(_roc_auc(df, keys, score, label, buckets), list(keys)).join(
-        _average_precision(df, keys, score, label, buckets), list(keys)
+    ranked = _ranked(df, keys, score, label, buckets)
+    return report.join(_roc_from_ranked(ranked, keys), list(keys)).join(
+        _ap_from_ranked(ranked, keys), list(keys)
     )
 
 

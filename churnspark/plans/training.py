@@ -191,8 +191,8 @@ HOLDOUT_COLUMNS = ["support_0", "support_1", "accuracy", "precision_1", "recall_
 
 
 def _holdout_report(spark, prepared: Prepared, model: str) -> DataFrame:
-    return metrics.evaluation_report(_holdout_scores(spark, prepared, model), [], "p_abandono",
-                                     LABEL)
+    scored = _holdout_scores(spark, prepared, model).select("p_abandono", LABEL)
+    return metrics.evaluation_report(scored, [], "p_abandono", LABEL)
 
 
 def holdout_metrics(spark: SparkSession, root: str, model: str = "gbt",
