@@ -213,18 +213,27 @@ def _average_precision(
 
 
 def _approx_roc_auc(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 10_000
+    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 2048
 ) -> DataFrame:
-    """Cheap ROC AUC from a fixed histogram of scores in [0, 1].
-
-    One aggregation pass to at most ``bins`` rows per group; pairs within a
-    bin count half, so the error is at most half the within-bin pair share.
+    """Cheap ROC AUC from an equi-depth histogram of the scores.
+
+    Bucket edges are approximate quantiles of all scored rows, so each
+    bucket holds about 1/bins of them whatever the score distribution; pairs
+    inside one bucket count half. The error is at most half the share of
+    pairs that fall in the same bucket (about 1/(2 bins) for untied scores;
+    tied scores are counted exactly). One quantile pass, then one
+    aggregation to at most ``bins`` rows per group.
     """
-    b = F.least(
-        F.greatest(F.floor(F.col(score) * F.lit(bins)), F.lit(0)), F.lit(bins - 1)
-    ).cast("int")
     y = F.col(label)
-    hist = df.groupBy(*keys, b.alias("_b")).agg(
+    scores = df.select(F.col(score).alias("_s"))
+    splits = _bucket_splits(scores, bins)
+    if len(splits) > 2:
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep"
+        ).transform(df.withColumn("_s", F.col(score)))
+    else:
+        bucketed = df.withColumn("_b", F.lit(0.0))
+    hist = bucketed.groupBy(*keys, "_b").agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )
     below = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -288,7 +297,7 @@ def average_precision(
 
 
 def approx_roc_auc(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 10_000
+    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 2048
 ) -> DataFrame:
     """Histogram ROC AUC per group, for monitoring."""
     g, k = _with_group(df, keys)

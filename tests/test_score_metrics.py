@@ -107,3 +107,16 @@ def test_risk_band_boundaries(spark):
         check_thresholds([0.2, 0.4, 1.5])
     with pytest.raises(ValueError):
         check_thresholds([0.2, 0.4])
+
+
+def test_approx_auc_on_concentrated_scores(spark):
+    import random
+
+    rng = random.Random(3)
+    # Invented scores packed into a narrow range, where fixed-width bins fail.
+    rows = [(0.9990 + rng.random() * 1e-4, int(rng.random() < 0.5 + (i % 7) / 20))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "p double, y int")
+    exact = metrics.roc_auc(df, [], "p", "y").first()["roc_auc"]
+    approx = metrics.approx_roc_auc(df, [], "p", "y").first()["roc_auc"]
+    assert abs(approx - exact) <= 0.002 * exact
