@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspark.llm.exact_copies import copy_groups
@@ -17,13 +17,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def held_out() -> Column:
+    """Whether a ``doc_id`` is kept from training, to evaluate the scores."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame):
     """Fit on the labelled documents that are not held out for evaluation."""
-    learn = ~F.coalesce(HELD_OUT, F.lit(True))
-    return fit_quality(docs.where(learn), labels.where(learn))
+    return fit_quality(docs.where(~held_out()), labels.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model(docs, _table(spark, folder, "labels"))
     score = F.col("score")
     return docs.select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"),
+        "doc_id", held_out().alias("held_out"),
         quality_score(F.col("text"), model).alias("score"),
     ).withColumn("predicted", (score >= 0.5).cast("int"))
 
