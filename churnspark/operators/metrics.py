@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,22 +219,32 @@ def _approx_roc_auc(
 ) -> DataFrame:
     """Cheap ROC AUC from an equi-depth histogram of the scores.
 
-    Bucket edges are approximate quantiles of all scored rows, so each
-    bucket holds about 1/bins of them whatever the score distribution; pairs
-    inside one bucket count half. The error is at most half the share of
-    pairs that fall in the same bucket (about 1/(2 bins) for untied scores;
-    tied scores are counted exactly). One quantile pass, then one
-    aggregation to at most ``bins`` rows per group.
+    Bucket edges are approximate quantiles of each group's own scores, so a
+    bucket holds about 1/bins of them whatever the distribution; pairs inside
+    one bucket count half. The error is at most half the share of pairs that
+    fall in the same bucket (about 1/(2 bins) for untied scores; tied scores
+    are counted exactly). One quantile pass, then one aggregation to at most
+    ``2 bins`` rows per group. The edges of all groups, 8 bytes each, go to
+    every task, which suits thousands of groups.
     """
     y = F.col(label)
-    scores = df.select(F.col(score).alias("_s"))
-    splits = _bucket_splits(scores, bins)
-    if len(splits) > 2:
-        bucketed = Bucketizer(
-            splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep"
-        ).transform(df.withColumn("_s", F.col(score)))
-    else:
-        bucketed = df.withColumn("_b", F.lit(0.0))
+    group = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    shares = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
+    quantiles = df.where(F.col(score).isNotNull()).groupBy(group.alias("_g")).agg(
+        F.percentile_approx(score, shares, 10 * bins).alias("_q")).collect()
+    edges = {r["_g"]: np.unique(r["_q"]) for r in quantiles}
+
+    @F.pandas_udf("bigint")
+    def bucket(groups: pd.Series, scores: pd.Series) -> pd.Series:
+        out = np.zeros(len(scores), dtype=np.int64)
+        values = scores.to_numpy(dtype=float)
+        for name, at in groups.groupby(groups).indices.items():
+            own, v = edges.get(name, np.zeros(0)), values[at]
+            # an edge is a bucket of its own, so scores tied on it stay together
+            out[at] = np.searchsorted(own, v, "left") + np.searchsorted(own, v, "right")
+        return pd.Series(out)
+
+    bucketed = df.where(F.col(score).isNotNull()).withColumn("_b", bucket(group, F.col(score).cast("double")))
     hist = bucketed.groupBy(*keys, "_b").agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )

@@ -62,12 +62,12 @@ def assemble(
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def training_partitions(spark, rows: int) -> int:
-    """Partitions for a training set: about 100,000 rows each, at least one
-    and at most four per core. Tiny sets train in one task, which saves the
-    per-task cost of every one of the hundreds of jobs boosting runs."""
-    cap = 4 * spark.sparkContext.defaultParallelism
-    return max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+def training_partitions(rows: int) -> int:
+    """Partitions for a training set: one per 100,000 rows begun. They depend
+    on the data alone, since row sampling follows partitions and the same
+    seed must give the same model on any cluster. Tiny sets train in one task,
+    which saves the per-task cost of the hundreds of jobs boosting runs."""
+    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:

@@ -20,6 +20,7 @@ from churnspark.columns import (
     RECENCY,
     SALES_COLUMNS,
     SUMMARY_FEATURE_COLUMNS,
+    TS,
 )
 from churnspark.operators import features as feat
 from churnspark.sources.tables import read_sales
@@ -179,6 +180,23 @@ def churn_rate_by_threshold(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the customers who first bought in a month that bought again in
+    each later month, up to the month of the latest sale."""
+    month = F.trunc(F.col(TS), "month")
+    months = _sales(spark, root).select(CARD, month.alias("mes")).distinct()
+    since = months.groupBy(CARD).agg(F.min("mes").alias("cohorte"))
+    gap = lambda later: F.months_between(later, "cohorte").cast("int")
+    active = months.join(since, CARD).groupBy("cohorte", gap("mes").alias("meses")).agg(
+        F.count(F.lit(1)).alias("activos"))
+    grid = since.groupBy("cohorte").agg(F.count(F.lit(1)).alias("clientes")).crossJoin(
+        F.broadcast(months.agg(F.max("mes").alias("ultimo"))))
+    return grid.select("cohorte", "clientes", F.explode(F.sequence(F.lit(0), gap("ultimo"))).alias("meses")).join(
+        active, ["cohorte", "meses"], "left").select(
+        "cohorte", "meses", "clientes", F.coalesce("activos", F.lit(0)).alias("activos"),
+        (F.coalesce("activos", F.lit(0)) / F.col("clientes")).alias("retencion"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over a view named pos_lines.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspark.columns import BANDS, CARD, DEFAULT_THRESHOLDS, LABEL, RECENCY
@@ -18,7 +18,7 @@ from churnspark.functions.bands import check_thresholds, risk_band
 from churnspark.operators import features as feat
 from churnspark.operators import metrics
 from churnspark.session import job_dir
-from churnspark.sinks import flatten_report, write_metrics_json
+from churnspark.sinks import read_metrics_json, write_metrics_json
 from churnspark.sources.tables import read_sales, read_table
 
 RUN = "ID_CORRIDA"
@@ -119,10 +119,28 @@ def evaluate_past_scores(spark: SparkSession, root: str, output: str | None = No
     flat = metrics.evaluation_report(_evaluable(spark, root), [RUN], SCORE, LABEL)
     path = output or job_dir(spark, "evaluate_past_scores")
     write_metrics_json(flat, path, [RUN])
-    nested = spark.read.json(path)
-    return flatten_report(nested, [RUN]).select(
-        F.col(RUN).cast("bigint").alias(RUN), *REPORT_COLUMNS[1:]
-    )
+    return read_metrics_json(spark, path, f"{RUN} bigint").select(*REPORT_COLUMNS)
+
+
+def risk_band_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by their risk band in each scoring run and in the run before.
+
+    A card that only one of two neighbouring runs scored has a null band in
+    the other. Rows repeated exactly count once.
+    """
+    scored = _scores(spark, root).where(F.col(SCORE).isNotNull()).select(
+        CARD, RUN, risk_band(F.col(SCORE), DEFAULT_THRESHOLDS).alias("riesgo")).distinct()
+    runs = scored.select(RUN).distinct()
+    steps = runs.select(F.lag(RUN).over(Window.orderBy(RUN)).alias("antes"), F.col(RUN).alias("ahora")).where(
+        "antes IS NOT NULL")
+    later = scored.join(F.broadcast(steps), F.col(RUN) == F.col("ahora")).select(
+        CARD, "antes", "ahora", F.lit(None).cast("string").alias("riesgo_antes"), "riesgo")
+    earlier = scored.join(F.broadcast(steps), F.col(RUN) == F.col("antes")).select(
+        CARD, "antes", "ahora", F.col("riesgo").alias("riesgo_antes"), F.lit(None).cast("string").alias("riesgo"))
+    cards = later.union(earlier).groupBy(CARD, "antes", "ahora").agg(
+        F.max("riesgo_antes").alias("riesgo_antes"), F.max("riesgo").alias("riesgo"))
+    return cards.groupBy(F.col("antes").alias(f"{RUN}_ANTES"), F.col("ahora").alias(RUN), "riesgo_antes", "riesgo").agg(
+        F.count(F.lit(1)).alias("clientes"))
 
 
 ENRICH_COLUMNS = [RECENCY, LABEL, "FRECUENCIA_MENSUAL", "TICKET_PROMEDIO"]

@@ -6,10 +6,10 @@ seeded stratified split keeps 30% of cards as a holdout; the chosen model
 (``gbt`` boosted trees or ``rf`` class-balanced forest) is fitted on the
 rest, evaluated on the holdout, and then scores every card.
 
-A fitted model is saved under the session's shared folder, keyed by the
-input's size and time stamp and by every option, so the jobs that need the
-same model (holdout predictions, metrics, importances, scores, SHAP) fit it
-once and load it afterwards.
+One job fits one model and uses it for everything it returns and writes.
+Training jobs always fit, and save the model under the session's shared
+folder. Jobs that only need a model load a saved one if data, split, all
+settings and row layout are the same, and fit it otherwise.
 """
 
 from __future__ import annotations
@@ -46,16 +46,14 @@ from churnspark.operators.split import TEST, TRAIN, stratified_split
 from churnspark.plans.stored_models import StoredModels, mean_abs_shap, shap_long
 from churnspark.session import (
     case_sensitive,
-    content_signature,
     job_dir,
     mark_done,
     path_exists,
     shared_dir,
 )
-from churnspark.sinks import write_metrics_json, write_small_csv, write_table
-from churnspark.sources.tables import read_sales, table_path
+from churnspark.sinks import read_metrics_json, write_metrics_json, write_small_csv, write_table
+from churnspark.sources.tables import read_sales
 
-SALES_TABLE = "pos_lines"
 PREDICTION_COLUMNS = [
     CARD, "p_abandono", "riesgo", RECENCY, LABEL, "FRECUENCIA_MENSUAL", "TICKET_PROMEDIO",
 ]
@@ -68,44 +66,44 @@ class Prepared:
     features: DataFrame
     levels: dict[str, list[str]]
     assembled: DataFrame
-    split: DataFrame
-    source_key: str
 
     @property
     def inputs(self) -> list[str]:
         return ds.input_columns(self.levels)
 
 
-_PREPARED: dict[tuple, Prepared] = {}
+@dataclass
+class Trained:
+    """A fitted model with the data and the split it comes from."""
+
+    prepared: Prepared
+    split: DataFrame
+    model: str
+    fitted: object
+    path: str
+
+    def holdout_scores(self) -> DataFrame:
+        test_ids = self.split.where(F.col("conjunto") == TEST).select(CARD)
+        return models.churn_probability(self.fitted, self.prepared.assembled.join(test_ids, CARD))
 
+    def nodes(self) -> DataFrame:
+        spark = self.split.sparkSession
+        return models.node_table(spark, self.fitted, self.path, self.prepared.inputs, self.model)
 
-def prepare(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS,
-            test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED) -> Prepared:
-    """Feature table, fitted levels, vectors and the split.
 
-    The feature table and split are checkpointed to the shared folder, so
-    they survive executor loss; within one session, a second call on the
-    same unchanged input reuses them instead of recomputing.
-    """
-    checkpoints = shared_dir(spark)
-    sales_path = table_path(root, SALES_TABLE)
-    key = f"{os.path.abspath(sales_path)}|{content_signature(spark, sales_path)}|{churn_days}"
-    memo = (checkpoints, key, float(test_size), int(seed))
-    if memo in _PREPARED:
-        return _PREPARED[memo]
+def prepare(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS) -> Prepared:
+    """Feature table, fitted levels and input vectors. The feature table is
+    checkpointed to the shared folder, so it survives executor loss."""
+    shared_dir(spark)
     features = customer_features(read_sales(spark, root), churn_days=churn_days).checkpoint()
     levels = ds.fit_levels(features)
-    prepared = _prepared(features, levels, test_size, seed, key)
-    _PREPARED[memo] = prepared
-    return prepared
+    return Prepared(features, levels, models.assemble(features, ds.input_expressions(levels)))
 
 
-def _prepared(features: DataFrame, levels, test_size: float, seed: int, key: str,
-              exprs=None) -> Prepared:
-    exprs = exprs if exprs is not None else ds.input_expressions(levels)
-    assembled = models.assemble(features, exprs)
-    split = stratified_split(features.select(CARD, LABEL), CARD, LABEL, test_size, seed)
-    return Prepared(features, levels, assembled, split.checkpoint(), key)
+def split_customers(prepared: Prepared, test_size: float = DEFAULT_TEST_SIZE,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each card with its label and set, checkpointed."""
+    return stratified_split(prepared.assembled.select(CARD, LABEL), CARD, LABEL, test_size, seed).checkpoint()
 
 
 def content_key(prepared: Prepared) -> str:
@@ -121,67 +119,58 @@ def content_key(prepared: Prepared) -> str:
 
 
 def _model_dir(spark: SparkSession, prepared: Prepared, model: str, seed: int,
-               test_size: float, overrides: dict) -> str:
+               test_size: float, partitions: int, overrides: dict) -> str:
+    settings = {**(models.GBT_DEFAULTS if model == "gbt" else models.RF_DEFAULTS), **overrides}
     spec = json.dumps(
-        [content_key(prepared), model, seed, test_size, sorted(overrides.items()),
+        [content_key(prepared), model, seed, test_size, partitions, sorted(settings.items()),
          prepared.inputs, spark.version],
         default=str,
     )
     digest = hashlib.sha1(spec.encode()).hexdigest()[:20]
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "churnspark", "models", f"{model}-{digest}")
+    return f"{shared_dir(spark).rstrip('/')}/churnspark/models/{model}-{digest}"
 
 
-def fitted_model(spark: SparkSession, prepared: Prepared, model: str = "gbt",
-                 seed: int = DEFAULT_SEED, test_size: float = DEFAULT_TEST_SIZE,
-                 **overrides):
-    """Fit on the training split, or load the same fit saved earlier."""
+def train(spark: SparkSession, prepared: Prepared, model: str = "gbt", seed: int = DEFAULT_SEED,
+          test_size: float = DEFAULT_TEST_SIZE, reuse: bool = False, **overrides) -> Trained:
+    """Fit on the training set of the seeded split and save the model. With
+    ``reuse``, the very same fit saved earlier is loaded instead."""
     if model not in models.MODEL_TYPES:
         raise ValueError(f"model must be one of {models.MODEL_TYPES}, got {model!r}")
-    path = _model_dir(spark, prepared, model, seed, test_size, overrides)
-    if path_exists(spark, os.path.join(path, "_READY")):
-        return models.load_fitted(path, model), path
-    train_ids = prepared.split.where(F.col("conjunto") == TRAIN).select(CARD)
-    train = prepared.assembled.join(train_ids, CARD)
-    n_train = prepared.split.where(F.col("conjunto") == TRAIN).count()
-    train = models.stable_layout(train, models.training_partitions(spark, n_train))
-    fitted = models.fit(train, model, seed, **overrides)
+    split = split_customers(prepared, test_size, seed)
+    train_ids = split.where(F.col("conjunto") == TRAIN).select(CARD)
+    partitions = models.training_partitions(train_ids.count())
+    path = _model_dir(spark, prepared, model, seed, test_size, partitions, overrides)
+    if reuse and path_exists(spark, path + "/_READY"):
+        return Trained(prepared, split, model, models.load_fitted(path, model), path)
+    rows = models.stable_layout(prepared.assembled.join(train_ids, CARD), partitions)
+    fitted = models.fit(rows, model, seed, **overrides)
     fitted.write().overwrite().save(path)
     mark_done(spark, path)
-    return fitted, path
+    return Trained(prepared, split, model, fitted, path)
 
 
-def _nodes(spark, prepared: Prepared, model: str, **kw) -> DataFrame:
-    fitted, path = fitted_model(spark, prepared, model, **kw)
-    return models.node_table(spark, fitted, path, prepared.inputs, model)
+def _model_for(spark: SparkSession, root: str, model: str) -> Trained:
+    return train(spark, prepare(spark, root), model, reuse=True)
 
 
 def stratified_split_query(spark: SparkSession, root: str) -> DataFrame:
     """Each card with its label and set ('train' or 'test')."""
-    return prepare(spark, root).split.select(CARD, LABEL, "conjunto")
+    return split_customers(prepare(spark, root)).select(CARD, LABEL, "conjunto")
 
 
 def train_gbt(spark: SparkSession, root: str) -> DataFrame:
     """The fitted boosted ensemble as a node table."""
-    return _nodes(spark, prepare(spark, root), "gbt")
+    return train(spark, prepare(spark, root), "gbt").nodes()
 
 
 def train_rf(spark: SparkSession, root: str) -> DataFrame:
     """The fitted forest as a node table."""
-    return _nodes(spark, prepare(spark, root), "rf")
-
-
-def _holdout_scores(spark, prepared: Prepared, model: str) -> DataFrame:
-    fitted, _ = fitted_model(spark, prepared, model)
-    test_ids = prepared.split.where(F.col("conjunto") == TEST).select(CARD)
-    return models.churn_probability(fitted, prepared.assembled.join(test_ids, CARD))
+    return train(spark, prepare(spark, root), "rf").nodes()
 
 
 def predict_holdout(spark: SparkSession, root: str, model: str = "gbt") -> DataFrame:
     """Churn probability and predicted class of every holdout card."""
-    s = _holdout_scores(spark, prepare(spark, root), model)
+    s = _model_for(spark, root, model).holdout_scores()
     return s.select(CARD, "p_abandono", metrics.predicted_class(F.col("p_abandono")).alias(
         "prediccion"), LABEL)
 
@@ -190,30 +179,28 @@ HOLDOUT_COLUMNS = ["support_0", "support_1", "accuracy", "precision_1", "recall_
                    "roc_auc", "pr_auc"]
 
 
-def _holdout_report(spark, prepared: Prepared, model: str) -> DataFrame:
-    scored = _holdout_scores(spark, prepared, model).select("p_abandono", LABEL)
+def holdout_report(trained: Trained) -> DataFrame:
+    scored = trained.holdout_scores().select("p_abandono", LABEL)
     return metrics.evaluation_report(scored, [], "p_abandono", LABEL)
 
 
 def holdout_metrics(spark: SparkSession, root: str, model: str = "gbt",
                     output: str | None = None) -> DataFrame:
-    """Holdout report of a freshly fitted model, also written as nested JSON."""
-    report = _holdout_report(spark, prepare(spark, root), model)
+    """Holdout report of a fitted model, also written as nested JSON."""
+    report = holdout_report(_model_for(spark, root, model))
     path = output or job_dir(spark, METRICS_TABLE)
     write_metrics_json(report, path)
-    from churnspark.sinks import flatten_report
-
-    return flatten_report(spark.read.json(path)).select(*HOLDOUT_COLUMNS)
+    return read_metrics_json(spark, path).select(*HOLDOUT_COLUMNS)
 
 
-def _importances(spark, prepared: Prepared, model: str) -> DataFrame:
-    grid = spark.createDataFrame([(f,) for f in prepared.inputs], "feature string")
-    if model == "gbt":
-        nodes = _nodes(spark, prepared, "gbt").withColumn("model", F.lit("gbt"))
-        imp = trees.gain_importance(nodes).drop("model")
+def importances(trained: Trained) -> DataFrame:
+    """Every input's importance in the model, descending; unused inputs 0."""
+    spark, inputs = trained.split.sparkSession, trained.prepared.inputs
+    grid = spark.createDataFrame([(f,) for f in inputs], "feature string")
+    if trained.model == "gbt":
+        imp = trees.gain_importance(trained.nodes().withColumn("model", F.lit("gbt"))).drop("model")
     else:
-        fitted, _ = fitted_model(spark, prepared, "rf")
-        imp = models.feature_importances(spark, fitted, prepared.inputs)
+        imp = models.feature_importances(spark, trained.fitted, inputs)
     return grid.join(imp, "feature", "left").select(
         "feature", F.coalesce("importance", F.lit(0.0)).alias("importance")
     ).orderBy(F.desc("importance"), "feature")
@@ -221,21 +208,20 @@ def _importances(spark, prepared: Prepared, model: str) -> DataFrame:
 
 def gain_importance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Mean split gain per input of the boosted model; unused inputs 0."""
-    imp = _importances(spark, prepare(spark, root), "gbt")
+    imp = importances(_model_for(spark, root, "gbt"))
     write_small_csv(imp, output or job_dir(spark, IMPORTANCES_TABLE))
     return imp
 
 
 def impurity_importance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Normalised impurity decrease per input of the forest; sums to 1."""
-    imp = _importances(spark, prepare(spark, root), "rf")
+    imp = importances(_model_for(spark, root, "rf"))
     write_small_csv(imp, output or job_dir(spark, IMPORTANCES_TABLE))
     return imp
 
 
-def _scores(spark, prepared: Prepared, model: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
-    fitted, _ = fitted_model(spark, prepared, model)
-    scored = models.churn_probability(fitted, prepared.assembled)
+def customer_scores(trained: Trained, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+    scored = models.churn_probability(trained.fitted, trained.prepared.assembled)
     return scored.select(
         CARD, "p_abandono", risk_band(F.col("p_abandono"), thresholds).alias("riesgo"), LABEL
     )
@@ -246,42 +232,41 @@ def score_all_customers(spark: SparkSession, root: str, model: str = "gbt",
                         output: str | None = None) -> DataFrame:
     """Every card scored by the fitted model, training rows included."""
     thr = check_thresholds(thresholds)
-    s = _scores(spark, prepare(spark, root), model, thr)
+    s = customer_scores(_model_for(spark, root, model), thr)
     path = output or job_dir(spark, PREDICTIONS_TABLE)
     write_table(s, path)
     return spark.read.parquet(path)
 
 
-def _explainer(spark, prepared: Prepared, model: str) -> StoredModels:
-    nodes = _nodes(spark, prepared, model).withColumn("model", F.lit(model))
+def shap_values(trained: Trained) -> DataFrame:
+    """Per card and model input, the TreeSHAP value of the fitted model."""
+    model, prepared = trained.model, trained.prepared
+    nodes = trained.nodes().withColumn("model", F.lit(model))
     ensembles = trees.collect_ensembles(nodes, {model: "logit_sum" if model == "gbt" else "mean"})
-    return StoredModels(prepared.features, prepared.levels, ensembles, nodes)
+    explainer = StoredModels(prepared.features, prepared.levels, ensembles, nodes)
+    return shap_long(explainer, explainer.rows(), report=prepared.inputs)
 
 
-def _shap(spark, prepared: Prepared, model: str) -> DataFrame:
-    explainer = _explainer(spark, prepared, model)
-    long = shap_long(explainer, explainer.rows(), report=prepared.inputs)
-    return long.select(CARD, "feature", "shap")
+def mean_shap(trained: Trained) -> DataFrame:
+    """Mean absolute SHAP value per model input over all cards, descending."""
+    return mean_abs_shap(shap_values(trained)).select("feature", "mean_abs_shap").orderBy(
+        F.desc("mean_abs_shap"), "feature"
+    )
 
 
 def tree_shap(spark: SparkSession, root: str, model: str = "gbt") -> DataFrame:
     """Per card and model input, the TreeSHAP value of the fitted model."""
-    return _shap(spark, prepare(spark, root), model)
+    return shap_values(_model_for(spark, root, model)).select(CARD, "feature", "shap")
 
 
 def shap_importance(spark: SparkSession, root: str, model: str = "gbt",
                     output: str | None = None) -> DataFrame:
-    """Mean absolute SHAP per model input over all cards, descending."""
-    imp = _shap_importance(spark, prepare(spark, root), model)
-    write_small_csv(imp, output or job_dir(spark, SHAP_TABLE))
-    return imp
-
-
-def _shap_importance(spark, prepared: Prepared, model: str) -> DataFrame:
-    long = _shap(spark, prepared, model).withColumn("model", F.lit(model))
-    return mean_abs_shap(long).select("feature", "mean_abs_shap").orderBy(
-        F.desc("mean_abs_shap"), "feature"
-    )
+    """Mean absolute SHAP per model input over all cards, descending; the
+    stored table, so the values are computed once."""
+    path = output or job_dir(spark, SHAP_TABLE)
+    write_small_csv(mean_shap(_model_for(spark, root, model)), path)
+    return spark.read.option("header", True).schema("feature string, mean_abs_shap double").csv(path).orderBy(
+        F.desc("mean_abs_shap"), "feature")
 
 
 # ---------------------------------------------------------------------------
@@ -311,11 +296,18 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(counts, "tabla string, filas bigint")
 
 
+def prepared_folder(spark: SparkSession, root: str) -> str:
+    """Where the preparation job keeps the tables made from ``root``."""
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/churnspark/prepared/{key}"
+
+
 def prepare_customer_datasets(spark: SparkSession, root: str, output: str | None = None,
                               churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
     """Build and store the feature table and model dataset; one row per
-    stored table with its row count, read back from storage."""
-    output = output or job_dir(spark, "prepare_customer_datasets")
+    stored table with its row count, read back from storage. By default a
+    re-run on the same folder replaces its tables."""
+    output = output or prepared_folder(spark, root)
     prepared = prepare(spark, root, churn_days)
     paths = write_prepared(spark, prepared, output)
     with case_sensitive(spark):
@@ -326,8 +318,7 @@ def prepare_customer_datasets(spark: SparkSession, root: str, output: str | None
         return _row_counts(spark, stored)
 
 
-def read_prepared(spark: SparkSession, folder: str, test_size: float = DEFAULT_TEST_SIZE,
-                  seed: int = DEFAULT_SEED) -> Prepared:
+def read_prepared(spark: SparkSession, folder: str) -> Prepared:
     """Read stored tables back: the card stays a string and the label comes
     from the stored dataset, whatever churn threshold built it."""
     features = spark.read.parquet(os.path.join(folder, FEATURES_TABLE)).withColumn(
@@ -342,54 +333,55 @@ def read_prepared(spark: SparkSession, folder: str, test_size: float = DEFAULT_T
             CARD, F.col(CARD).cast("string"))
         inputs = [c for c in data.columns if c not in (CARD, LABEL)]
         exprs = {c: F.col(f"`{c}`") for c in inputs}
-        key = f"{folder}|{content_signature(spark, os.path.join(folder, DATASET_TABLE))}"
         assembled = models.assemble(data, exprs)
-        split = stratified_split(data.select(CARD, LABEL), CARD, LABEL, test_size, seed)
-    return Prepared(features, levels, assembled, split.checkpoint(), key)
+    return Prepared(features, levels, assembled)
 
 
 def train_and_score(spark: SparkSession, prepared: Prepared, output: str, model: str = "gbt",
                     seed: int = DEFAULT_SEED, test_size: float = DEFAULT_TEST_SIZE,
                     thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                    shap: bool = False) -> dict[str, str]:
+                    shap: bool = False, **overrides) -> dict[str, str]:
     """Fit, evaluate on the holdout, score every card and export the
     predictions, importances and metrics (and SHAP importances if asked)."""
     thr = check_thresholds(thresholds)
-    fitted, _ = fitted_model(spark, prepared, model, seed, test_size)
+    trained = train(spark, prepared, model, seed, test_size, reuse=True, **overrides)
     paths = {t: os.path.join(output, t) for t in
              (PREDICTIONS_TABLE, IMPORTANCES_TABLE, METRICS_TABLE)}
-    scored = models.churn_probability(fitted, prepared.assembled).select(
-        CARD, "p_abandono", risk_band(F.col("p_abandono"), thr).alias("riesgo"))
+    scored = customer_scores(trained, thr).drop(LABEL)
     copied = prepared.features.select(CARD, RECENCY, LABEL, "FRECUENCIA_MENSUAL",
                                       "TICKET_PROMEDIO")
     write_table(scored.join(copied, CARD, "left").select(*PREDICTION_COLUMNS),
                 paths[PREDICTIONS_TABLE])
-    write_small_csv(_importances(spark, prepared, model), paths[IMPORTANCES_TABLE])
-    write_metrics_json(_holdout_report(spark, prepared, model), paths[METRICS_TABLE])
+    write_small_csv(importances(trained), paths[IMPORTANCES_TABLE])
+    write_metrics_json(holdout_report(trained), paths[METRICS_TABLE])
     if shap:
         paths[SHAP_TABLE] = os.path.join(output, SHAP_TABLE)
-        write_small_csv(_shap_importance(spark, prepared, model), paths[SHAP_TABLE])
+        write_small_csv(mean_shap(trained), paths[SHAP_TABLE])
     return paths
 
 
 def train_and_score_customers(spark: SparkSession, root: str, model: str = "gbt",
-                              output: str | None = None) -> DataFrame:
-    """Train, evaluate, score and export; returns the stored predictions."""
+                              output: str | None = None, **options) -> DataFrame:
+    """Train, evaluate, score and export; returns the stored predictions.
+    ``options`` are those of :func:`train_and_score`."""
     output = output or job_dir(spark, "train_and_score_customers")
-    paths = train_and_score(spark, prepare(spark, root), output, model)
+    paths = train_and_score(spark, prepare(spark, root), output, model, **options)
     return spark.read.parquet(paths[PREDICTIONS_TABLE])
 
 
 def train_from_prepared_tables(spark: SparkSession, root: str, model: str = "gbt",
                                prepared_dir: str | None = None,
-                               output: str | None = None) -> DataFrame:
-    """Second step of the two-step run: read stored tables, then train,
-    evaluate, score and export. The stored inputs are never rewritten."""
+                               output: str | None = None, **options) -> DataFrame:
+    """Second step of the two-step run: read the tables that the preparation
+    job stored, then train, evaluate, score and export. The stored inputs are
+    not rewritten; if that job hasn't run yet, it runs first. ``options`` are
+    those of :func:`train_and_score`."""
     if prepared_dir is None:
-        prepared_dir = job_dir(spark, "prepared")
-        write_prepared(spark, prepare(spark, root), prepared_dir)
+        prepared_dir = prepared_folder(spark, root)
+        if not path_exists(spark, f"{prepared_dir}/{DATASET_TABLE}_levels/_SUCCESS"):
+            write_prepared(spark, prepare(spark, root), prepared_dir)
     output = output or job_dir(spark, "train_from_prepared_tables")
-    paths = train_and_score(spark, read_prepared(spark, prepared_dir), output, model)
+    paths = train_and_score(spark, read_prepared(spark, prepared_dir), output, model, **options)
     return spark.read.parquet(paths[PREDICTIONS_TABLE])
 
 
@@ -397,7 +389,7 @@ def run_churn_job(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHUR
                   model: str = "gbt", test_size: float = DEFAULT_TEST_SIZE,
                   seed: int = DEFAULT_SEED, train: bool = True, shap: bool = False,
                   thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                  output: str | None = None) -> DataFrame:
+                  output: str | None = None, **overrides) -> DataFrame:
     """One-step job: prepare, then (unless ``train`` is off) train, evaluate,
     score, explain and export. Returns one row per table written."""
     check_thresholds(thresholds)
@@ -406,12 +398,12 @@ def run_churn_job(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHUR
     if not 0.0 < test_size < 1.0:
         raise ValueError("test_size must be in (0, 1)")
     output = output or job_dir(spark, "run_churn_job")
-    prepared = prepare(spark, root, churn_days, test_size, seed)
+    prepared = prepare(spark, root, churn_days)
     paths = write_prepared(spark, prepared, output)
     written = {FEATURES_TABLE: paths[FEATURES_TABLE], DATASET_TABLE: paths[DATASET_TABLE]}
     if train:
         written.update(train_and_score(spark, prepared, output, model, seed, test_size,
-                                       thresholds, shap))
+                                       thresholds, shap, **overrides))
     with case_sensitive(spark):
         tables = {}
         for name, path in written.items():

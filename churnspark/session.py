@@ -43,10 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one job run inside the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "churnspark", *parts, uuid.uuid4().hex[:12])
+    return "/".join([shared_dir(spark).rstrip("/"), "churnspark", *parts, uuid.uuid4().hex[:12]])
 
 
 @contextlib.contextmanager
@@ -82,11 +79,3 @@ def mark_done(spark: SparkSession, path: str) -> None:
     """Write an empty ``_READY`` marker inside ``path``."""
     p, fs = _fs(spark, path.rstrip("/") + "/_READY")
     fs.create(p, True).close()
-
-
-def content_signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, to key cached results."""
-    p, fs = _fs(spark, path)
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,8 +57,21 @@ def nested_report(flat: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def write_metrics_json(flat: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Write the nested metrics report as JSON lines, one record per group."""
-    nested_report(flat, keys).coalesce(1).write.mode("overwrite").json(path)
+    """Write the nested metrics report as JSON lines, one record per group;
+    metrics without a value are written as null."""
+    nested_report(flat, keys).coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def read_metrics_json(spark: SparkSession, path: str, key_types: str = "") -> DataFrame:
+    """The flat report columns of a stored metrics report; ``key_types`` are
+    its group columns as a schema string."""
+    cls = "precision: double, recall: double, `f1-score`: double, support: double"
+    names = ["0", "1", "macro avg", "weighted avg"]
+    report = ", ".join([f"`{n}`: struct<{cls}>" for n in names] + ["accuracy: double"])
+    schema = f"classification_report struct<{report}>, roc_auc double, pr_auc double"
+    keys = [k.split()[0] for k in key_types.split(",") if k]
+    nested = spark.read.schema(", ".join(filter(None, [key_types, schema]))).json(path)
+    return flatten_report(nested, keys)
 
 
 def flatten_report(nested: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
