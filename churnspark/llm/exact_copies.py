@@ -55,9 +55,9 @@ def without_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
     Rows that share both id and text are one document, of which one row stays.
     """
-    digest = unused_name(docs, "digest")
-    stay = copy_groups(docs, salts).where("kept").select(
-        F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_digest")).distinct()
-    rows = docs.withColumn(digest, text_digest(F.col("text"))).alias("d")
-    same = (F.col("stay_digest") == F.col(f"d.{digest}")) & F.col("stay_id").eqNullSafe(F.col("d.doc_id"))
-    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    name = unused_name(docs, "row_key")
+    # one key that is never null lets the join and the last step share a shuffle
+    key = lambda digest: F.concat_ws("/", F.col("doc_id").cast("string"), digest)
+    stay = copy_groups(docs, salts).where("kept").select(key(F.col("text_sha256")).alias(name)).distinct()
+    return docs.withColumn(name, key(text_digest(F.col("text")))).join(
+        stay, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

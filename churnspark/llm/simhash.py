@@ -194,8 +194,8 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4)
 def without_near_copies(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near duplicates, with all its columns:
     the one with the smallest id. Rows that repeat that id count as one."""
-    rank = unused_name(docs, "stay_id")
+    name = unused_name(docs, "row_key")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(name)
     groups = near_groups(docs, words_per_shingle, max_bits)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias(rank)).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(F.col(rank)), "left_semi").dropDuplicates(["doc_id"])
+    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return docs.select("*", key).join(stay, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
