@@ -81,11 +81,11 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample_rows: int = 10_000,
     seen = rows.select("doc_id", "grade", F.explode("features").alias("feature"))
     known = seen.where("grade > 0").groupBy("feature").count().where(F.col("count") >= min_graded)
     names = sorted(r["feature"] for r in known.select("feature").collect())
-    facts = rows.select("doc_id", "grade").toPandas().drop_duplicates("doc_id")
+    facts = rows.select("doc_id", "grade").toArrow().to_pandas().drop_duplicates("doc_id")
     if not names:
         return SeverityModel({}, (40.0,))
     places = docs.sparkSession.createDataFrame(pd.DataFrame({"feature": names, "place": range(len(names))}))
-    pairs = seen.join(F.broadcast(places), "feature").select("doc_id", "place").toPandas()
+    pairs = seen.join(F.broadcast(places), "feature").select("doc_id", "place").toArrow().to_pandas()
     facts = facts.sort_values("doc_id", ignore_index=True)
     pairs = pairs.sort_values(["doc_id", "place"])
     at = np.searchsorted(facts["doc_id"].to_numpy(), pairs["doc_id"].to_numpy())
