@@ -22,6 +22,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnspark.columns import BANDS, DEFAULT_THRESHOLDS
+from churnspark.functions.bands import risk_band
+
 DEFAULT_BUCKETS = 1024
 _ALL = "_all"
 
@@ -322,3 +325,23 @@ def evaluation_report(
     """Classification report, ROC AUC and average precision, one row per group."""
     g, k = _with_group(df, keys)
     return _drop_group(_evaluation_report(g, k, score, label, buckets), keys)
+
+
+def report_by_band(
+    df: DataFrame, score: str, label: str, thresholds: Sequence[float] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Precision and recall of each risk band, and of it and all higher ones
+    (``_desde``). All bands are listed; an undefined ratio is 0."""
+    grid = df.sparkSession.createDataFrame(list(enumerate(BANDS)), "orden int, riesgo string")
+    counts = df.groupBy(risk_band(F.col(score), thresholds).alias("riesgo")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos"))
+    bands = grid.join(counts, "riesgo", "left").select(
+        "riesgo", "orden", F.coalesce("n", F.lit(0)).alias("clientes"), F.coalesce("pos", F.lit(0)).alias("abandonos"))
+    higher = Window.orderBy(F.desc("orden")).rowsBetween(Window.unboundedPreceding, 0)
+    churned = F.sum("abandonos").over(Window.partitionBy())
+    n, pos = F.sum("clientes").over(higher), F.sum("abandonos").over(higher)
+    return bands.select(
+        "riesgo", "clientes", "abandonos",
+        _ratio(F.col("abandonos"), F.col("clientes")).alias("precision"),
+        _ratio(F.col("abandonos"), churned).alias("recall"),
+        _ratio(pos, n).alias("precision_desde"), _ratio(pos, churned).alias("recall_desde"))

@@ -8,6 +8,8 @@ constants state the same results in DuckDB SQL over a view named
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from churnspark.columns import (
     TS,
 )
 from churnspark.operators import features as feat
+from churnspark.operators import retention
 from churnspark.sources.tables import read_sales
 
 SALES_TABLE = "pos_lines"
@@ -197,6 +200,35 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce("activos", F.lit(0)) / F.col("clientes")).alias("retencion"))
 
 
+def idle_episodes(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+    """Every spell in which a customer stayed away beyond the churn threshold,
+    and when they came back: short absences that end well speak for a higher
+    threshold."""
+    return retention.idle_episodes(_sales(spark, root), churn_days)
+
+
+def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Churned customers by deciles of net spend, with the spend lost."""
+    churned = _metrics(spark, root, ["MNT_NETO_TOT", LABEL]).where(F.col(LABEL) == 1)
+    return retention.value_groups(churned.select(F.col("MNT_NETO_TOT").alias("neto")))
+
+
+def feature_drift(spark: SparkSession, root: str, date_1: dt.datetime | None = None,
+                  date_2: dt.datetime | None = None) -> DataFrame:
+    """How the model inputs moved between two scoring dates.
+
+    Each date sees only the sales up to it. The second defaults to the latest
+    sale and the first to 90 days before the latest sale.
+    """
+    sales = _sales(spark, root)
+    latest = feat.reference_date(sales).first()["ref"]
+    date_2 = date_2 or latest
+    date_1 = date_1 or (latest and latest - dt.timedelta(days=90))
+    # as text, so that no time zone shifts the date
+    until = lambda date: sales.where(F.col(TS) <= F.lit(date and date.isoformat(" ")).cast("timestamp_ntz"))
+    return retention.input_drift(*[feat.customer_features(until(d)) for d in (date_1, date_2)])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over a view named pos_lines.
 
@@ -392,3 +424,21 @@ SELECT variable, nivel,
     clientes
 FROM counts
 """
+IDLE_EPISODES_SQL = _SALES_CTE + """,
+times AS (SELECT DISTINCT COD_NRO_TARJETA, FCH_FECHA AS inicio FROM sales),
+gaps AS (
+    SELECT *, lead(inicio) OVER (PARTITION BY COD_NRO_TARJETA ORDER BY inicio) AS regreso FROM times
+)
+SELECT COD_NRO_TARJETA, inicio, regreso,
+    CAST(date_sub('day', inicio, coalesce(regreso, r.ref)) AS INTEGER) AS dias
+FROM gaps CROSS JOIN ref r WHERE date_sub('day', inicio, coalesce(regreso, r.ref)) > 90
+"""
+CUSTOMER_VALUE_SEGMENTS_SQL = _SALES_CTE + """,
+ranked AS (
+    SELECT MNT_NETO_TOT AS neto, rank() OVER (ORDER BY MNT_NETO_TOT) - 1 AS menores, count(*) OVER () AS n
+    FROM features WHERE ABANDONO = 1
+)
+SELECT CAST(1 + (10 * menores) // n AS INTEGER) AS decil, count(*) AS clientes,
+    min(neto) AS neto_min, max(neto) AS neto_max, sum(neto) AS mnt_neto_abandonos
+FROM ranked GROUP BY 1
+"""

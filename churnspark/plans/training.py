@@ -92,10 +92,15 @@ class Trained:
 
 
 def prepare(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS) -> Prepared:
+    """:func:`prepare_sales` of the sales table in a folder."""
+    return prepare_sales(spark, read_sales(spark, root), churn_days)
+
+
+def prepare_sales(spark: SparkSession, sales: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> Prepared:
     """Feature table, fitted levels and input vectors. The feature table is
     checkpointed to the shared folder, so it survives executor loss."""
     shared_dir(spark)
-    features = customer_features(read_sales(spark, root), churn_days=churn_days).checkpoint()
+    features = customer_features(sales, churn_days=churn_days).checkpoint()
     levels = ds.fit_levels(features)
     return Prepared(features, levels, models.assemble(features, ds.input_expressions(levels)))
 
@@ -193,6 +198,14 @@ def holdout_metrics(spark: SparkSession, root: str, model: str = "gbt",
     return read_metrics_json(spark, path).select(*HOLDOUT_COLUMNS)
 
 
+def holdout_report_by_band(spark: SparkSession, root: str, model: str = "gbt",
+                           thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Holdout precision and recall of each risk band, alone and together with
+    all higher bands, to choose the band thresholds by."""
+    thr = check_thresholds(thresholds)
+    return metrics.report_by_band(_model_for(spark, root, model).holdout_scores(), "p_abandono", LABEL, thr)
+
+
 def importances(trained: Trained) -> DataFrame:
     """Every input's importance in the model, descending; unused inputs 0."""
     spark, inputs = trained.split.sparkSession, trained.prepared.inputs
