@@ -3,8 +3,8 @@
 Dummy levels are fitted on the feature table: the distinct non-null values of
 each categorical input among customers, in binary string order, the first one
 dropped. A null or unseen value is all zeros, like the dropped level. The
-levels are the only thing brought to the driver, and their number is checked,
-because the dataset's column list must be known before the plan is built.
+levels are the only thing brought to the driver, because the dataset's column
+list must be known before the plan is built.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from churnspark.columns import CARD, CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 
-MAX_LEVELS = 10_000
-
 
 def dummy_name(variable: str, level: str) -> str:
     return f"{variable}_{level}"
@@ -60,19 +58,10 @@ def level_table(features: DataFrame, variables: Sequence[str] = CATEGORICAL_INPU
 
 
 def fit_levels(
-    features: DataFrame,
-    variables: Sequence[str] = CATEGORICAL_INPUTS,
-    max_levels: int = MAX_LEVELS,
+    features: DataFrame, variables: Sequence[str] = CATEGORICAL_INPUTS
 ) -> dict[str, list[str]]:
     """Sorted levels per categorical input, fitted on the feature table."""
-    rows = (
-        _stacked(features, variables)
-        .distinct()
-        .limit(max_levels + 1)
-        .collect()
-    )
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} categorical levels; not a categorical input")
+    rows = _stacked(features, variables).distinct().collect()
     levels: dict[str, list[str]] = {v: [] for v in variables}
     for r in rows:
         levels[r["variable"]].append(r["nivel"])
@@ -105,3 +94,15 @@ def model_dataset(features: DataFrame, levels: Mapping[str, Sequence[str]]) -> D
     numeric = [exprs[c].alias(c) for c in NUMERIC_INPUTS]
     dummies = [exprs[c].alias(c) for c in dummy_columns(levels)]
     return features.select(F.col(CARD), *numeric, F.col(LABEL), *dummies)
+
+
+def compact_dataset(features: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The model dataset with ``indicadoras``, the sorted names of the card's
+    dummies that are 1, in place of one column per dummy."""
+    names = [
+        F.when(F.col(v) != F.lit(vals[0]), F.concat(F.lit(f"{v}_"), F.col(v)))
+        for v, vals in levels.items() if vals
+    ]
+    present = F.array_sort(F.array_compact(F.array(F.lit(None).cast("string"), *names)))
+    numeric = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in NUMERIC_INPUTS]
+    return features.select(F.col(CARD), *numeric, F.col(LABEL), present.alias("indicadoras"))

@@ -1,12 +1,12 @@
 """Per-customer features and the churn label.
 
-Sums, counts, first and last sale and the latest demographics are one
-``groupBy(card)`` over the sales lines, so Spark computes partial aggregates
-map-side and shuffles one small row per card and task; a card holding a large
-share of all lines costs no more than any other. Exact distinct counts
-(purchase timestamps, stores) and modes (region, month, weekday) come from one
-narrow count of ``(card, value)`` keys instead of per-card sets or maps, so no
-task ever holds one card's whole history.
+Sums, counts, first and last sale and the lines per month and weekday are one
+``groupBy(card)`` over the sales lines with fixed-width results, so Spark hashes
+the lines without sorting them and shuffles one small row per card and task; a
+card holding a large share of all lines costs no more than any other. Exact
+distinct counts (purchase timestamps, stores), the modal region and the latest
+demographics come from one narrow count of ``(card, value)`` keys instead of
+per-card sets or maps, so no task ever holds one card's whole history.
 
 The reference date ``ref`` is the latest sale time of the cleaned lines, never
 the clock. It is a scalar subquery: Spark evaluates it once and inlines it.
@@ -42,6 +42,7 @@ from churnspark.functions.dates import month_of, weekday_of, whole_days
 from churnspark.functions.latest import latest_non_null
 
 PROFILES = ("mode", "latest")
+MONTHS, WEEKDAYS = range(1, 13), range(7)
 
 # Intermediate aggregate columns (internal names, prefixed to avoid clashes).
 _FIRST, _LAST = "_first", "_last"
@@ -50,7 +51,7 @@ _GROSS_SUM, _GROSS_N = "_gross_sum", "_gross_n"
 _NET_SUM, _NET_N = "_net_sum", "_net_n"
 _NET_RECENT, _NET_EARLIER = "_net_recent", "_net_earlier"
 _REGION_MODE, _REGION_LATEST = "_region_mode", "_region_latest"
-_MONTH_MODE, _DOW_MODE = "_month_mode", "_dow_mode"
+_IN_MONTH, _ON_DAY = "_in_month_", "_on_day_"
 _AGE_LATEST, _SEX_LATEST = "_age_latest", "_sex_latest"
 _N_TIMES, _N_STORES = "_n_times", "_n_stores"
 
@@ -92,88 +93,74 @@ def _aggregates(ref: Column, trend_days: int) -> list[Column]:
         F.count(NET).alias(_NET_N),
         money_sum(F.when(recent, F.col(NET))).alias(_NET_RECENT),
         money_sum(F.when(~recent, F.col(NET))).alias(_NET_EARLIER),
-        latest_non_null(F.col(REGION), F.col(TS)).alias(_REGION_LATEST),
-        latest_non_null(F.col(AGE), F.col(TS)).alias(_AGE_LATEST),
-        latest_non_null(F.col(SEX), F.col(TS)).alias(_SEX_LATEST),
+        *[F.count_if(month_of(F.col(TS)) == m).alias(f"{_IN_MONTH}{m}") for m in MONTHS],
+        *[F.count_if(weekday_of(F.col(TS)) == d).alias(f"{_ON_DAY}{d}") for d in WEEKDAYS],
     ]
 
 
-# Kinds of per-card value counts: distinct sale times, distinct stores,
-# and the modal region, month and weekday.
-_KIND_TIMES, _KIND_STORES, _KIND_REGION, _KIND_MONTH, _KIND_DOW = range(5)
-_KIND_OUTPUT = {
-    _KIND_TIMES: _N_TIMES,
-    _KIND_STORES: _N_STORES,
-    _KIND_REGION: _REGION_MODE,
-    _KIND_MONTH: _MONTH_MODE,
-    _KIND_DOW: _DOW_MODE,
+# Kinds of values kept per card: sale times, stores, regions, and age with sex.
+_KIND_TIMES, _KIND_STORES, _KIND_REGION, _KIND_PERSON = range(4)
+_KIND_OF_COLUMN = {
+    "DIAS_CON_COMPRA": _KIND_TIMES,
+    "FARMACIAS_DISTINTAS": _KIND_STORES,
+    "REGION_MAS_FRECUENTE": _KIND_REGION,
+    AGE: _KIND_PERSON,
+    SEX: _KIND_PERSON,
 }
 
 
 def value_profile(sales: DataFrame, kinds: Sequence[int]) -> DataFrame:
-    """Exact distinct counts and modes per card from one narrow pass.
+    """Exact distinct counts, the modal region and latest values per card.
 
     Each line yields one small key per requested kind: ``(card, kind,
-    value)``. Spark counts the keys map-side, shuffles the counted keys by
-    their full value (so one busy card spreads over many tasks), and a
-    second partial aggregate per card counts distinct values or picks the
-    most frequent one (ties to the smallest). No task holds a card's lines,
-    and a mode is a plain ``min`` over ``(-count, value)``.
+    value)``. Spark counts the keys map-side and keeps their latest time,
+    shuffles them by their full value (so one busy card spreads over many
+    tasks), and a second partial aggregate per card counts distinct values or
+    picks the most frequent (ties to the smallest) or the latest one (ties to
+    the largest). No task holds or sorts a card's lines.
     """
-    null_t = F.lit(None).cast("timestamp_ntz")
-    null_s = F.lit(None).cast("string")
-    null_n = F.lit(None).cast("int")
-    make = {
-        _KIND_TIMES: (F.col(TS), null_s, null_n),
-        _KIND_STORES: (null_t, F.col(STORE), null_n),
-        _KIND_REGION: (null_t, F.col(REGION), null_n),
-        _KIND_MONTH: (null_t, null_s, month_of(F.col(TS))),
-        _KIND_DOW: (null_t, null_s, weekday_of(F.col(TS))),
+    absent = {
+        "t": F.lit(None).cast("timestamp_ntz"),
+        "s": F.lit(None).cast("string"),
+        "a": F.lit(None).cast("double"),
+    }
+    values = {
+        _KIND_TIMES: {"t": F.col(TS)},
+        _KIND_STORES: {"s": F.col(STORE)},
+        _KIND_REGION: {"s": F.col(REGION)},
+        _KIND_PERSON: {"s": F.col(SEX), "a": F.col(AGE)},
     }
     structs = [
-        F.struct(F.lit(k).alias("k"), t.alias("t"), sv.alias("s"), n.alias("n"))
+        F.struct(F.lit(k).alias("k"), *[values[k].get(n, null).alias(n) for n, null in absent.items()])
         for k in kinds
-        for t, sv, n in [make[k]]
     ]
-    keys = sales.select(CARD, F.inline(F.array(*structs))).where(
-        F.col("t").isNotNull() | F.col("s").isNotNull() | F.col("n").isNotNull()
+    keys = sales.select(CARD, F.col(TS).alias("at"), F.inline(F.array(*structs))).where(
+        F.col("t").isNotNull() | F.col("s").isNotNull() | F.col("a").isNotNull()
     )
-    counted = keys.groupBy(CARD, "k", "t", "s", "n").agg(F.count(F.lit(1)).alias("c"))
-    kind = F.col("k")
-
-    def mode(k: int, value: str) -> Column:
-        top = F.struct((-F.col("c")).alias("c"), F.col(value).alias("v"))
-        return F.min(F.when(kind == k, top))["v"]
-
-    aggs = {
-        _KIND_TIMES: F.count_if(kind == _KIND_TIMES),
-        _KIND_STORES: F.count_if(kind == _KIND_STORES),
-        _KIND_REGION: mode(_KIND_REGION, "s"),
-        _KIND_MONTH: mode(_KIND_MONTH, "n"),
-        _KIND_DOW: mode(_KIND_DOW, "n"),
+    counted = keys.groupBy(CARD, "k", *absent).agg(
+        F.count(F.lit(1)).alias("c"), F.max("at").alias("last"))
+
+    def latest(k: int, value: str) -> Column:
+        return latest_non_null(F.when(F.col("k") == k, F.col(value)), F.col("last"))
+
+    most = F.struct((-F.col("c")).alias("c"), F.col("s").alias("v"))
+    outputs = {
+        _KIND_TIMES: {_N_TIMES: F.count_if(F.col("k") == _KIND_TIMES)},
+        _KIND_STORES: {_N_STORES: F.count_if(F.col("k") == _KIND_STORES)},
+        _KIND_REGION: {
+            _REGION_MODE: F.min(F.when(F.col("k") == _KIND_REGION, most))["v"],
+            _REGION_LATEST: latest(_KIND_REGION, "s"),
+        },
+        _KIND_PERSON: {_AGE_LATEST: latest(_KIND_PERSON, "a"), _SEX_LATEST: latest(_KIND_PERSON, "s")},
     }
-    return counted.groupBy(CARD).agg(*[aggs[k].alias(_KIND_OUTPUT[k]) for k in kinds])
-
+    return counted.groupBy(CARD).agg(*[agg.alias(name) for k in kinds for name, agg in outputs[k].items()])
 
-def distinct_counts(sales: DataFrame) -> DataFrame:
-    """Exact distinct sale times and distinct non-null stores per card."""
-    return value_profile(sales, [_KIND_TIMES, _KIND_STORES])
 
-
-def _kinds_needed(columns: Sequence[str], profile: str) -> list[int]:
-    kinds = []
-    if "DIAS_CON_COMPRA" in columns:
-        kinds.append(_KIND_TIMES)
-    if "FARMACIAS_DISTINTAS" in columns:
-        kinds.append(_KIND_STORES)
-    if profile == "mode":
-        if "REGION_MAS_FRECUENTE" in columns:
-            kinds.append(_KIND_REGION)
-        if "MES_FRECUENTE" in columns:
-            kinds.append(_KIND_MONTH)
-        if "DOW_FRECUENTE" in columns:
-            kinds.append(_KIND_DOW)
-    return kinds
+def _most_frequent(counter: str, values: Sequence[int]) -> Column:
+    """The value with the highest counter, the smallest of those that tie."""
+    return F.array_min(F.array(*[
+        F.struct((-F.col(f"{counter}{v}")).alias("c"), F.lit(v).alias("v")) for v in values
+    ]))["v"]
 
 
 def _derived(ref: Column, churn_days: int, profile: str) -> dict[str, Column]:
@@ -184,7 +171,8 @@ def _derived(ref: Column, churn_days: int, profile: str) -> dict[str, Column]:
     recency = whole_days(last, ref)
     recent, earlier = F.col(_NET_RECENT), F.col(_NET_EARLIER)
     if profile == "mode":
-        region, month, dow = F.col(_REGION_MODE), F.col(_MONTH_MODE), F.col(_DOW_MODE)
+        region = F.col(_REGION_MODE)
+        month, dow = _most_frequent(_IN_MONTH, MONTHS), _most_frequent(_ON_DAY, WEEKDAYS)
         gross_mean = _mean(F.col(_GROSS_SUM), F.col(_GROSS_N))
         net_mean = _mean(F.col(_NET_SUM), F.col(_NET_N))
     else:
@@ -242,8 +230,8 @@ def customer_metrics(
     region, month and weekday; ``"latest"`` gives the latest region and the
     month and weekday of the last sale, with 0 for a mean over no values.
     Only the aggregates the requested columns need are computed: Catalyst
-    prunes the rest, and the value-count branch (distinct counts and modes)
-    covers only the requested kinds and is joined only when needed.
+    prunes the rest, and the branch of :func:`value_profile` covers only the
+    requested kinds and is joined only when needed.
     """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, got {profile!r}")
@@ -252,7 +240,7 @@ def customer_metrics(
         raise ValueError(f"unknown customer columns: {unknown}")
     ref = reference_value(sales)
     agg = sales.groupBy(CARD).agg(*_aggregates(ref, trend_days))
-    kinds = _kinds_needed(columns, profile)
+    kinds = sorted({_KIND_OF_COLUMN[c] for c in columns if c in _KIND_OF_COLUMN})
     if kinds:
         agg = agg.join(value_profile(sales, kinds), CARD, "left")
     derived = _derived(ref, churn_days, profile)

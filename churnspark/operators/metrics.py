@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from churnspark.columns import BANDS, DEFAULT_THRESHOLDS
 from churnspark.functions.bands import risk_band
+from churnspark.session import shared_dir
 
 DEFAULT_BUCKETS = 1024
 _ALL = "_all"
@@ -132,10 +133,9 @@ def _bucket_splits(scores: DataFrame, buckets: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
-def _ranked(df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int) -> DataFrame:
+def _ranked(counts: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Distinct scores per group with the positives and negatives strictly
     above and strictly below each score."""
-    counts = _score_counts(df, keys, score, label)
     splits = _bucket_splits(counts, buckets)
     if len(splits) > 2:
         bucketed = Bucketizer(
@@ -205,7 +205,7 @@ def _roc_auc(
     """Exact ROC AUC per group: the share of (positive, negative) pairs where
     the positive scores higher, ties counting half; null if a class is absent.
     """
-    return _roc_from_ranked(_ranked(df, keys, score, label, buckets), keys)
+    return _roc_from_ranked(_ranked(_score_counts(df, keys, score, label), keys, buckets), keys)
 
 
 def _average_precision(
@@ -214,7 +214,7 @@ def _average_precision(
     """Average precision per group: over distinct scores from the highest,
     the recall gained at each score times the precision of predicting churn
     for rows scoring at least it. Null if no row is positive."""
-    return _ap_from_ranked(_ranked(df, keys, score, label, buckets), keys)
+    return _ap_from_ranked(_ranked(_score_counts(df, keys, score, label), keys, buckets), keys)
 
 
 def _approx_roc_auc(
@@ -280,9 +280,20 @@ def _drop_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _evaluation_report(
     df: DataFrame, keys: Sequence[str], score: str, label: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Classification report, ROC AUC and average precision, one row per group."""
-    report = report_from_counts(_confusion_counts(df, keys, score, label), keys)
-    ranked = _ranked(df, keys, score, label, buckets)
+    """Classification report, ROC AUC and average precision, one row per group.
+
+    All come from one stored table of counts per distinct score, so whatever
+    computes the scores runs once.
+    """
+    shared_dir(df.sparkSession)
+    counts = _score_counts(df, keys, score, label).checkpoint()
+    high = predicted_class(F.col("_s")) == 1
+    total = lambda n, where: F.coalesce(F.sum(F.when(where, F.col(n))), F.lit(0))
+    confusion = counts.groupBy(*keys).agg(
+        total("_neg", ~high).alias("tn"), total("_neg", high).alias("fp"),
+        total("_pos", ~high).alias("fn"), total("_pos", high).alias("tp"))
+    report = report_from_counts(confusion, keys)
+    ranked = _ranked(counts, keys, buckets)
     return report.join(_roc_from_ranked(ranked, keys), list(keys)).join(
         _ap_from_ranked(ranked, keys), list(keys)
     )

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from churnspark.columns import CARD, SALES_COLUMNS, TS
 from churnspark.operators import summaries as sm
+from churnspark.session import job_dir
+from churnspark.sinks import write_table
 from churnspark.sources.tables import read_table
+from churnspark.streaming import state as st
 
 FILE = "ARCHIVO"
 
@@ -33,8 +36,27 @@ def batch_summaries(spark: SparkSession, root: str) -> DataFrame:
     return sm.public(file_summaries(spark, root), [FILE, CARD])
 
 
-def merge_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return sm.public(sm.merge(file_summaries(spark, root).drop(FILE)))
+def upsert_summaries(spark: SparkSession, merged: DataFrame, table: str) -> DataFrame:
+    """Store summaries by card: a card's new summary replaces its stored one,
+    other cards stay. A new version is written and marked ready last, so a
+    failed run leaves the table as it was."""
+    latest = st.latest_ready(spark, table)
+    rows = merged
+    if latest is not None:
+        side = lambda df, name: df.select(CARD, F.struct(*df.columns).alias(name))
+        both = side(spark.read.parquet(latest), "old").join(side(merged, "new"), CARD, "full")
+        rows = both.select(F.coalesce("new", "old").alias("row")).select("row.*")
+    path = st.version_path(table, 0 if latest is None else st.version_number(latest) + 1)
+    write_table(rows, path)
+    st.commit(spark, path)
+    return spark.read.parquet(path)
+
+
+def merge_summaries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The files' summaries merged into one per card and upserted into
+    ``table``, a new one by default; returns the stored table."""
+    merged = sm.public(sm.merge(file_summaries(spark, root).drop(FILE)))
+    return upsert_summaries(spark, merged, table or job_dir(spark, "resumenes_clientes"))
 
 
 _SUMMARY_SELECT = """

@@ -37,11 +37,12 @@ from churnspark.columns import (
     PREDICTIONS_TABLE,
     RECENCY,
     SHAP_TABLE,
+    TS,
 )
 from churnspark.functions.bands import check_thresholds, risk_band
 from churnspark.operators import dataset as ds
 from churnspark.operators import metrics, models, trees
-from churnspark.operators.features import customer_features
+from churnspark.operators.features import churn_labels, customer_features, reference_value
 from churnspark.operators.split import TEST, TRAIN, stratified_split
 from churnspark.plans.stored_models import StoredModels, mean_abs_shap, shap_long
 from churnspark.session import (
@@ -97,10 +98,15 @@ def prepare(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS
 
 
 def prepare_sales(spark: SparkSession, sales: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> Prepared:
+    """:func:`prepare_features` of the feature table of sales lines."""
+    return prepare_features(spark, customer_features(sales, churn_days=churn_days))
+
+
+def prepare_features(spark: SparkSession, features: DataFrame) -> Prepared:
     """Feature table, fitted levels and input vectors. The feature table is
     checkpointed to the shared folder, so it survives executor loss."""
     shared_dir(spark)
-    features = customer_features(sales, churn_days=churn_days).checkpoint()
+    features = features.checkpoint()
     levels = ds.fit_levels(features)
     return Prepared(features, levels, models.assemble(features, ds.input_expressions(levels)))
 
@@ -251,25 +257,26 @@ def score_all_customers(spark: SparkSession, root: str, model: str = "gbt",
     return spark.read.parquet(path)
 
 
-def shap_values(trained: Trained) -> DataFrame:
-    """Per card and model input, the TreeSHAP value of the fitted model."""
+def explainer(trained: Trained) -> StoredModels:
+    """The fitted model with its customers, ready for TreeSHAP."""
     model, prepared = trained.model, trained.prepared
     nodes = trained.nodes().withColumn("model", F.lit(model))
     ensembles = trees.collect_ensembles(nodes, {model: "logit_sum" if model == "gbt" else "mean"})
-    explainer = StoredModels(prepared.features, prepared.levels, ensembles, nodes)
-    return shap_long(explainer, explainer.rows(), report=prepared.inputs)
+    return StoredModels(prepared.features, prepared.levels, ensembles, nodes)
 
 
 def mean_shap(trained: Trained) -> DataFrame:
     """Mean absolute SHAP value per model input over all cards, descending."""
-    return mean_abs_shap(shap_values(trained)).select("feature", "mean_abs_shap").orderBy(
-        F.desc("mean_abs_shap"), "feature"
-    )
+    explained = explainer(trained)
+    means = mean_abs_shap(explained, explained.rows(), report=trained.prepared.inputs)
+    return means.select("feature", "mean_abs_shap").orderBy(F.desc("mean_abs_shap"), "feature")
 
 
 def tree_shap(spark: SparkSession, root: str, model: str = "gbt") -> DataFrame:
     """Per card and model input, the TreeSHAP value of the fitted model."""
-    return shap_values(_model_for(spark, root, model)).select(CARD, "feature", "shap")
+    trained = _model_for(spark, root, model)
+    explained = explainer(trained)
+    return shap_long(explained, explained.rows(), report=trained.prepared.inputs).select(CARD, "feature", "shap")
 
 
 def shap_importance(spark: SparkSession, root: str, model: str = "gbt",
@@ -331,6 +338,15 @@ def prepare_customer_datasets(spark: SparkSession, root: str, output: str | None
         return _row_counts(spark, stored)
 
 
+def store_model_dataset(spark: SparkSession, features: DataFrame, output: str) -> DataFrame:
+    """Store the model dataset of any feature table, the incrementally kept
+    one included, where :func:`read_prepared` finds it. Returns it with the
+    names of each card's dummies in place of their columns."""
+    prepared = prepare_features(spark, features)
+    write_prepared(spark, prepared, output)
+    return ds.compact_dataset(prepared.features, prepared.levels)
+
+
 def read_prepared(spark: SparkSession, folder: str) -> Prepared:
     """Read stored tables back: the card stays a string and the label comes
     from the stored dataset, whatever churn threshold built it."""
@@ -427,3 +443,37 @@ def run_churn_job(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHUR
             else:
                 tables[name] = spark.read.parquet(path)
         return _row_counts(spark, tables)
+
+
+def temporal_validation(spark: SparkSession, root: str, model: str = "gbt", seed: int = DEFAULT_SEED,
+                        output: str | None = None, **overrides) -> DataFrame:
+    """Whether the model forecasts churn. It learns from customers active 180
+    days before the last sale, labelled by whether they had churned 90 days
+    later, and is tested on those active then, labelled by today. Inputs only
+    see sales up to their own date. The test report is written as nested JSON."""
+    shared_dir(spark)
+    sales = read_sales(spark, root)
+    ref = reference_value(sales)
+
+    def features_at(days_back: int) -> DataFrame:
+        until = ref - F.make_dt_interval(F.lit(days_back))
+        return customer_features(sales.where(F.col(TS) <= until)).checkpoint()
+
+    def active(features: DataFrame, later: DataFrame) -> DataFrame:
+        rows = features.where(F.col(LABEL) == 0).drop(LABEL).join(later.select(CARD, LABEL), CARD)
+        return models.assemble(rows, inputs)
+
+    before, between = features_at(2 * DEFAULT_CHURN_DAYS), features_at(DEFAULT_CHURN_DAYS)
+    inputs = ds.input_expressions(ds.fit_levels(before))
+    known = active(before, between).checkpoint()
+    classes = {r[LABEL]: r["count"] for r in known.groupBy(LABEL).count().collect()}
+    if len(classes) < 2:
+        raise ValueError(f"both classes are needed to train, got {classes}")
+    rows = models.stable_layout(known, models.training_partitions(sum(classes.values())))
+    fitted = models.fit(rows, model, seed, **overrides)
+    p = F.col("p_abandono")
+    scored = models.churn_probability(fitted, active(between, churn_labels(sales))).select(
+        CARD, p, metrics.predicted_class(p).alias("prediccion"), LABEL).checkpoint()
+    write_metrics_json(metrics.evaluation_report(scored, [], "p_abandono", LABEL),
+                       output or job_dir(spark, METRICS_TABLE))
+    return scored

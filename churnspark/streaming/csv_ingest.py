@@ -5,7 +5,8 @@ as a stream of files, each landing file holding whole exports. Every
 micro-batch parses its exports (:func:`churnspark.sources.csv_drops.parse_drops`)
 and writes the typed lines and the quarantined files under its batch id; the
 file source's checkpoint makes each landing file count once, and a replayed
-batch rewrites the same folders.
+batch rewrites the same folders. The names of a batch's exports are kept too:
+an export that lands again in a later batch is ignored.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnspark.session import path_exists
 from churnspark.sinks import write_table
 from churnspark.sources.csv_drops import parse_drops
 
 DROPS_DDL = "file_name string, line_no bigint, content binary, received_at timestamp_ntz"
-LINES, QUARANTINE = "ventas", "cuarentena"
+LINES, QUARANTINE, EXPORTS = "ventas", "cuarentena", "archivos"
 
 
 def run(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -30,6 +33,12 @@ def run(spark: SparkSession, landing: str, output: str, checkpoint: str,
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        exports = os.path.join(output, EXPORTS)
+        names = batch.select("file_name").distinct()
+        if path_exists(spark, exports):
+            seen = spark.read.schema("file_name string, batch bigint").parquet(exports)
+            batch = batch.join(seen.where(F.col("batch") < batch_id), "file_name", "left_anti")
+        write_table(names, os.path.join(exports, f"batch={int(batch_id)}"))
         rows, rejected = parse_drops(batch)
         write_table(rows, os.path.join(output, LINES, f"batch={int(batch_id)}"))
         write_table(rejected, os.path.join(output, QUARANTINE, f"batch={int(batch_id)}"))

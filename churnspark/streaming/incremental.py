@@ -25,7 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnspark.columns import CARD, DEFAULT_CHURN_DAYS, DEFAULT_TREND_DAYS, NET, SALES_DDL, TS
+from churnspark.columns import CARD, DEFAULT_CHURN_DAYS, DEFAULT_TREND_DAYS, FEATURES_TABLE, NET, SALES_DDL, TS
 from churnspark.operators import summaries as sm
 from churnspark.operators.features import recent_flag
 from churnspark.sinks import write_table
@@ -140,3 +140,11 @@ def current_features(spark: SparkSession, state: str,
         .join(summary.select(CARD, F.col("_net_old").alias("_earlier")), CARD, "full")
     )
     return sm.finalize(summary, period, F.lit(ref).cast("timestamp_ntz"), churn_days)
+
+
+def store_features(spark: SparkSession, state: str, output: str,
+                   churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+    """Write :func:`current_features` as the feature table and return it."""
+    path = os.path.join(output, FEATURES_TABLE)
+    write_table(current_features(spark, state, churn_days), path)
+    return spark.read.parquet(path)

@@ -20,6 +20,10 @@ def version_path(state: str, batch_id: int) -> str:
     return os.path.join(state, f"v={int(batch_id):012d}")
 
 
+def version_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("v=", 1)[1])
+
+
 def is_ready(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_READY"))
 

@@ -36,3 +36,10 @@ def test_features_do_not_depend_on_row_order(spark, sf0001, parts, seed):
     a = sorted(customer_features(sales).collect())
     b = sorted(customer_features(shuffled).collect())
     assert a == b
+
+
+def test_raw_lines_are_hashed_not_sorted(spark, sf0001):
+    plan = customer_features(read_sales(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    for block in plan.split("FileScan")[:-1]:
+        nearest = [line for line in block.splitlines() if "Aggregate(" in line][-1]
+        assert "HashAggregate(" in nearest and "ObjectHash" not in nearest
