@@ -24,7 +24,9 @@ def write_small_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> N
     out = df.coalesce(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    # names may begin or end with blanks, which the writer trims by default
+    out.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def _class_struct(suffix: str, support: F.Column) -> F.Column:
