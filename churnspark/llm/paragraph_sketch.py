@@ -1,9 +1,9 @@
 """Document fingerprints that tell how two versions differ.
 
 A fingerprint is an invertible Bloom lookup table of the digests of a text's
-paragraphs, here its sentences and lines. Subtracting the tables of two
-versions leaves only digests that one of them lacks, and peeling recovers
-those one by one. If that fails, the digests are dealt to more tables, and
+paragraphs, here its lines, sentences and groups of words. Subtracting the
+tables of two versions leaves only digests that one of them lacks, and peeling
+recovers those one by one. If that fails, the digests are dealt to more tables, and
 then to larger ones.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 TABLES = 3
 WIDTH = 4
 PER_SHARD = 3
-LONG_LINE = 500
+GROUP_WORDS = 16
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,12 +26,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines, and of the sentences of lines
-    with more than ``LONG_LINE`` code points; none if null."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    parts = F.flatten(F.transform(lines, lambda line: F.when(
-        F.length(line) > LONG_LINE, F.split(line, r"(?<=[.!?])\s+")).otherwise(F.array(line))))
-    return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
+    """Distinct 64-bit digests of a text's parts; none if null or blank.
+
+    Parts end with lines and sentences, after about one in ``GROUP_WORDS``
+    words, chosen by its hash, and after a word that repeats the one before.
+    Where a part ends depends on the words there alone, never on lengths, so
+    what two versions share is cut alike in both.
+    """
+    ends = lambda words, word, i: (F.pmod(F.hash(word), F.lit(GROUP_WORDS)) == 0) | (word == F.get(words, i - 1))
+    cut = _let(F.split(F.coalesce(text, F.lit("")), r"(?<=\s)"), lambda words: F.array_join(F.transform(
+        words, lambda word, i: F.when(ends(words, word, i), F.concat(word, F.lit("\n"))).otherwise(word)), ""))
+    parts = F.split(cut, r"\s*\n|(?<=[.!?])\s+|(?<=[。！？])")
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
 def _check(digest: Column) -> Column:

@@ -115,3 +115,19 @@ def test_sketches_recover_every_difference(spark):
         x, y = ({p for p in (t or "").split("\n") if p} for t in (r.a, r.b))
         assert abs(r.like - (len(x & y) / len(x | y) if x | y else 1)) < 1e-9
         assert (r.p == r.q) == (x == y)
+
+
+def test_half_a_text_is_recognised_whatever_its_length(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    sentence = lambda: " ".join(word() for _ in range(8)) + "."
+    rows = []
+    for n in (4, 8, 15, 16, 30):  # up to and over 500 and 1,000 characters, on one line
+        half, old, new = (" ".join(sentence() for _ in range(n // 2)) for _ in range(3))
+        rows.append((f"{half} {old}", f"{half} {new[:len(new) // 2]}", new))
+    half, old, new = (" ".join(word() for _ in range(100)) for _ in range(3))  # no sentence ends
+    rows += [(f"{half} {old}", f"{half} {new}", new), ("again " * 90, "again " * 45 + new, new)]
+    a, b, c = (paragraph_sketch.paragraph_digests(F.col(x)) for x in "abc")
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(
+        paragraph_sketch.likeness(a, b).alias("edited"), paragraph_sketch.likeness(a, c).alias("other")).collect()
+    assert all(r.edited > r.other for r in got)
