@@ -19,6 +19,11 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
+def document_key(doc_id: Column, digest: Column) -> Column:
+    """One value per id and text, never null, even where ids are null or repeat."""
+    return F.concat_ws("/", doc_id.cast("string"), digest)
+
+
 def copy_groups(docs: DataFrame, salts: int = 16, digest=text_digest) -> DataFrame:
     """For every document, the row that stays of those with the same text.
 
@@ -57,7 +62,7 @@ def without_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """
     name = unused_name(docs, "row_key")
     # one key that is never null lets the join and the last step share a shuffle
-    key = lambda digest: F.concat_ws("/", F.col("doc_id").cast("string"), digest)
+    key = lambda digest: document_key(F.col("doc_id"), digest)
     stay = copy_groups(docs, salts).where("kept").select(key(F.col("text_sha256")).alias(name)).distinct()
     return docs.withColumn(name, key(text_digest(F.col("text")))).join(
         stay, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

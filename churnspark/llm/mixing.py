@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnspark.llm.exact_copies import document_key, text_digest
 from churnspark.llm.storage import stored, unused_name
 from churnspark.llm.words import word_count
 
@@ -68,7 +69,7 @@ def _settle(rows: DataFrame, seed: int, last: bool) -> DataFrame:
     where rounding ended and ``chance`` left where it goes on."""
 
     def settle(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values(["size", "doc_id", "cell"], ascending=False, kind="stable", ignore_index=True)
+        cell = cell.sort_values(["size", "doc_id", "digest", "cell"], ascending=False, kind="stable", ignore_index=True)
         name = f"{seed}|{cell['source'].iloc[0]}|{cell['place'].iloc[0]}|{len(cell)}"
         rng = np.random.default_rng(zlib.crc32(name.encode("utf-8", "replace")))
         sizes, chances = cell["size"].to_numpy(float), cell["chance"].to_numpy(float).copy()
@@ -84,20 +85,21 @@ def _settle(rows: DataFrame, seed: int, last: bool) -> DataFrame:
         return cell
 
     return rows.groupBy("source", "place").applyInPandas(
-        settle, "doc_id bigint, size bigint, source string, cell bigint, place bigint, chance double, open boolean")
+        settle, "doc_id bigint, digest string, size bigint, source string, cell bigint, place bigint, chance double,"
+        " open boolean")
 
 
 def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3,
                    seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``size`` (words),
-    ``source_size``, ``target``, ``copies``.
+    """How often the mix takes each document: ``doc_id``, ``digest`` (of the
+    text), ``size`` (words), ``source_size``, ``target``, ``copies``.
 
     Copies are at most ``most`` and depend on the data and ``seed`` alone. A
     null source is a source of its own. Null and empty texts have size 0 and
     are taken as often as the whole part of their source's rate. Repeated
     rows are mixed as separate documents.
     """
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sized = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.col("source").cast("string").alias("source"),
                                word_count(F.col("text")).alias("size")), "sizes")
     sources = stored(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")),
@@ -110,7 +112,7 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     same = F.col("source").eqNullSafe(F.col("of"))
     placed = sized.join(F.broadcast(facts.select("of", "cells", "chance")), same).withColumn(
         "cell", F.pmod(F.xxhash64("doc_id", "size"), F.col("cells")))
-    columns = ["doc_id", "size", "source", "cell", "place", "chance"]
+    columns = ["doc_id", "digest", "size", "source", "cell", "place", "chance"]
     rounded = stored(_settle(placed.withColumn("place", F.col("cell")).select(*columns), seed, False), "rounded")
     places = (sources.agg(F.max(cells)).first()[0] or 1)
     undecided, decided = rounded.where("open").drop("open"), None
@@ -127,17 +129,18 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     final = decided.select(F.col("source").alias("s"), F.col("cell").alias("c"), F.col("chance").alias("late"))
     late = F.col("open") & F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c"))
     return rounded.join(final, late, "left").join(F.broadcast(facts.drop("chance", "cells")), same).select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id", "digest", "size", "source_size", "target",
         (F.col("whole") + F.when(F.col("open"), F.col("late")).otherwise(F.col("chance"))).cast("int").alias("copies"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
     """The documents of the mix, each as many times as it is taken.
 
-    Rows that repeat an id are all taken as often as the first of them.
+    Rows that repeat both id and text are all taken as often as the first of them.
     """
-    key, times = unused_name(docs, "taken_id"), unused_name(docs, "times")
-    takes = copies_to_take(docs, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias(times)).where(
-        F.col(times) > 0).withColumnRenamed("doc_id", key)
-    return docs.join(takes, docs["doc_id"].eqNullSafe(F.col(key))).withColumn(
-        times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[docs[c] for c in docs.columns])
+    key, times = unused_name(docs, "row_key"), unused_name(docs, "times")
+    takes = copies_to_take(docs, weights, most, seed).groupBy(
+        document_key(F.col("doc_id"), F.col("digest")).alias(key)).agg(F.max("copies").alias(times)).where(
+        F.col(times) > 0)
+    return docs.withColumn(key, document_key(F.col("doc_id"), text_digest(F.col("text")))).join(takes, key).withColumn(
+        times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

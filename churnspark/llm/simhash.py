@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.llm.components import smallest_reachable
+from churnspark.llm.exact_copies import document_key, text_digest
 from churnspark.llm.storage import stored, unused_name
 
 SEED = 42
@@ -172,6 +173,14 @@ def close_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         lambda batches: _sorted_shards(batches, max_bits), "a bigint, b bigint")
 
 
+def _rooted(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``root``, the same for all of the distinct ``fingerprint`` values
+    that chains of close ones connect."""
+    stars = smallest_reachable(close_links(codes.select("fingerprint"), max_bits))
+    return codes.join(stars.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").select(
+        *codes.columns, F.coalesce("b", "fingerprint").alias("root"))
+
+
 def near_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Fingerprint of every document and the smallest id that chains of close
     fingerprints lead to: ``doc_id``, ``fingerprint`` (bigint), ``component_id``.
@@ -183,9 +192,7 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4)
     rows = stored(docs.select("doc_id", simhash_column(F.col("text"), words_per_shingle).alias("fingerprint")),
                   "fingerprints")
     codes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    stars = smallest_reachable(close_links(codes.select("fingerprint"), max_bits))
-    rooted = codes.join(stars.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("b", "fingerprint").alias("root"))
+    rooted = _rooted(codes, max_bits)
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     return rows.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
@@ -193,9 +200,15 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4)
 
 def without_near_copies(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near duplicates, with all its columns:
-    the one with the smallest id. Rows that repeat that id count as one."""
+    the one with the smallest id, or if ids repeat or are all null, of these
+    the one with the smallest text digest. Rows that share both id and text
+    are one document."""
     name = unused_name(docs, "row_key")
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(name)
-    groups = near_groups(docs, words_per_shingle, max_bits)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.select("*", key).join(stay, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
+    rows = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"),
+                              simhash_column(F.col("text"), words_per_shingle).alias("fingerprint")), "fingerprints")
+    codes = rows.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")).alias("least"))
+    stay = _rooted(codes, max_bits).groupBy("root").agg(F.min("least").alias("least")).select(
+        document_key(F.col("least.doc_id"), F.col("least.digest")).alias(name))
+    return docs.withColumn(name, document_key(F.col("doc_id"), text_digest(F.col("text")))).join(
+        stay, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

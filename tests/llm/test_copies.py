@@ -113,3 +113,13 @@ def test_near_groups_and_survivors(spark):
     assert kept.columns == frame(spark, rows).columns
     assert sorted(r.doc_id for r in kept.collect()) == [4, 7, 8]
     assert simhash.near_groups(frame(spark, [])).count() == 0
+
+
+def test_near_copies_keep_every_text_without_an_id_or_with_a_repeated_one(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(300)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2] + " end"), (3, texts[2]), (5, texts[3]), (5, texts[4]),
+            (5, texts[4] + " end"), (None, texts[5]), (None, texts[5])]
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in simhash.without_near_copies(frame(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, texts[0]), (None, texts[1]), (3, texts[2]), (5, texts[3]), (5, texts[4]), (None, texts[5])], key=str)

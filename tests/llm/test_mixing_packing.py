@@ -43,6 +43,12 @@ def test_mixed_repeats_whole_rows(spark):
     assert mixed(docs(spark).limit(0)).count() == 0
 
 
+def test_documents_without_ids_are_taken_one_by_one(spark):
+    rows = [(None, f"t{i} " * (i % 7 + 1), f"s{i % 3}", 0) for i in range(300)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert mixed(table).count() == sum(r.copies for r in copies_to_take(table).collect())
+
+
 def test_boundaries_have_the_least_padding():
     lengths, counts = [1, 2, 5, 6, 9, 14, 15], [4, 1, 7, 2, 2, 1, 3]
 
