@@ -4,7 +4,8 @@ A page becomes a tree of its block elements. Every node has a density, its
 characters per tag, lowered by the share of link text, and a sum of its
 children's densities. The subtree with the largest sum is the content; the
 smallest density on the way from it up to the body is the threshold for
-taking its siblings too.
+taking what stands beside that way too. Headings and short texts next to the
+content are taken whatever their density.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ DROPPED = frozenset(
     "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template"
     " textarea title".split())
 CONTENT = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag of the key ends an open element of the value in the same parent.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -134,26 +136,52 @@ def _weigh(nodes: list[Node]) -> None:
         node.total = sum(below) if below else node.density
 
 
-def _content(nodes: list[Node]) -> list[Node]:
-    """The content's elements in page order."""
+def _beside(node: Node, threshold: float, hinted: bool) -> set[int]:
+    """Places of ``node`` and of what belongs to it among its parent's items.
+
+    ``hinted`` says that the page marks its content and the parent is outside
+    of it: then only headings next to it and other marked elements belong.
+    """
+    items = node.parent.items
+    few_links = lambda x: 2 * x.link_chars <= x.chars
+    at = next(i for i, x in enumerate(items) if x is node)
+    taken = {at} | {i for i, x in enumerate(items) if isinstance(x, Node) and not x.dropped and (
+        x.tag in CONTENT and few_links(x) or not hinted and x.density >= threshold > 0)}
+    for start in sorted(taken):
+        for step in (-1, 1):
+            i = start + step
+            while 0 <= i < len(items) and i not in taken:
+                x = items[i]
+                if isinstance(x, Node) and (x.dropped or not few_links(x) or hinted and x.tag not in HEADINGS):
+                    break
+                if isinstance(x, str) and x.strip() and (hinted or node.parent.links):
+                    break
+                taken.add(i)
+                i += step
+    return taken
+
+
+def _content(nodes: list[Node]) -> Node:
+    """The content as an element of its own."""
     marked, within = [], {}
     for node in nodes:
         within[node] = node.tag in CONTENT or within.get(node.parent, False)
         if within[node] and node.chars:
             marked.append(node)
     best = max(reversed(marked or nodes), key=lambda n: n.total)
-    node = best
-    while node and marked:
-        if node.tag in CONTENT:
-            return [node]
-        node = node.parent
     threshold, node = best.density, best.parent
     while node:
         threshold, node = min(threshold, node.density), node.parent
-    if not best.parent:
-        return [best]
-    return [x for x in best.parent.items
-            if x is best or isinstance(x, Node) and not x.dropped and x.density >= threshold > 0]
+    node = best
+    while marked and node.tag not in CONTENT:
+        node = node.parent
+    kept = node
+    while node.parent:
+        up = Node(node.parent.tag, None, False)
+        taken = _beside(node, threshold, bool(marked) and not within[node.parent])
+        up.items = [kept if x is node else x for i, x in enumerate(node.parent.items) if i in taken]
+        node, kept = node.parent, up
+    return kept
 
 
 def _blocks(node: Node) -> Iterator[str]:
@@ -177,8 +205,8 @@ def main_text(html: str | None) -> str:
     """The article of a page: one line per block, character references
     decoded, white space runs as one space; empty if there is none.
 
-    Broken markup is read as far as it goes, and null is an empty page. Of
-    several articles the densest counts.
+    Broken markup is read as far as it goes, and null is an empty page.
+    Articles side by side are read as one.
     """
     if not html:
         return ""
@@ -187,7 +215,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     nodes = _nodes(parser.root)
     _weigh(nodes)
-    lines = (" ".join(block.split()) for node in _content(nodes) for block in _blocks(node))
+    lines = (" ".join(block.split()) for block in _blocks(_content(nodes)))
     return "\n".join(line for line in lines if line)
 
 
