@@ -25,7 +25,7 @@ BLOCKS = frozenset(
     " tr ul".split())
 #: Elements whose content is never part of an article.
 DROPPED = frozenset(
-    "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template"
+    "aside button datalist dialog footer head iframe menu nav noscript object script select style svg template"
     " textarea title".split())
 CONTENT = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
@@ -136,6 +136,18 @@ def _weigh(nodes: list[Node]) -> None:
         node.total = sum(below) if below else node.density
 
 
+def _drop_small_forms(nodes: list[Node]) -> None:
+    """Drop forms with less than half of the page's text and no article in them."""
+    chars, marked = {x: x.chars for x in nodes}, {x: x.tag in CONTENT for x in nodes}
+    for node in reversed(nodes):
+        if node.parent:
+            chars[node.parent] += chars[node]
+            marked[node.parent] |= marked[node]
+    for node in nodes:
+        if node.tag == "form" and not marked[node] and 2 * chars[node] < chars[nodes[0]]:
+            node.dropped = True
+
+
 def _beside(node: Node, threshold: float, hinted: bool) -> set[int]:
     """Places of ``node`` and of what belongs to it among its parent's items.
 
@@ -213,6 +225,7 @@ def main_text(html: str | None) -> str:
     parser = _PageParser()
     parser.feed(html)
     parser.close()
+    _drop_small_forms(_nodes(parser.root))
     nodes = _nodes(parser.root)
     _weigh(nodes)
     lines = (" ".join(block.split()) for block in _blocks(_content(nodes)))
