@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnspark.llm.byte_language import fit_language, language
 from churnspark.llm.exact_copies import copy_groups
 from churnspark.llm.length_buckets import packed
 from churnspark.llm.main_text import main_text_column
 from churnspark.llm.mixing import copies_to_take
 from churnspark.llm.quality import fit_quality, quality_score
 from churnspark.llm.simhash import near_groups
+from churnspark.llm.storage import stored
+from churnspark.llm.vector_codes import vector_codes, with_label_error
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +42,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("predicted", (score >= 0.5).cast("int"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those whose
+    language is known."""
+    docs = _table(spark, folder, "documents")
+    aside = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    found = language(F.col("text"), fit_language(docs.where(~aside)))
+    return docs.select("doc_id", aside.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text, and which row of each stays."""
     return copy_groups(_table(spark, folder, "documents"))
@@ -65,3 +78,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return _table(spark, folder, "pages").select("page_id", "url", main_text_column(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of its label."""
+    codes, books = vector_codes(_table(spark, folder, "embeddings"))
+    return with_label_error(stored(codes, "vector-codes")).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
