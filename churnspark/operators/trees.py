@@ -8,8 +8,9 @@ combining trees are supported: ``"logit_sum"`` (boosting: the churn
 probability is the logistic of the summed leaf values) and ``"mean"``
 (forest: the mean leaf value).
 
-A node is a split only when its feature, threshold and all three children
-are present and exist; any other node is a leaf, whose null value counts as 0.
+A node is a split when it has a feature, a threshold and both children, and
+these exist; any other node is a leaf, whose null value counts as 0. Where a
+split has no node for missing values, they go to ``no_node``.
 
 A model's node count is bounded by trees x 2^depth and does not grow with
 the data, so the node table is collected once (its size is checked),
@@ -96,13 +97,8 @@ class Ensemble:
         return 1.0 / (1.0 + np.exp(-r)) if self.combine == "logit_sum" else r
 
 
-def _pack(name: str, combine: str, nodes) -> Ensemble:
-    """Build an :class:`Ensemble` from a pandas node table of one model.
-
-    A node is a split only when its feature, threshold and all three children
-    are present and the children exist; any other node is a leaf, and a
-    null leaf value counts as 0.
-    """
+def packed(name: str, combine: str, nodes) -> Ensemble:
+    """Build an :class:`Ensemble` from a pandas node table of one model."""
     nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
     pos = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(nodes["tree"], nodes["node"]))}
     n = len(nodes)
@@ -117,7 +113,8 @@ def _pack(name: str, combine: str, nodes) -> Ensemble:
     yes, no, miss = child("yes_node"), child("no_node"), child("missing_node")
     thr = nodes["threshold"].astype(float).to_numpy()
     has_feature = nodes["feature"].notna().to_numpy()
-    split = has_feature & ~np.isnan(thr) & (yes >= 0) & (no >= 0) & (miss >= 0)
+    split = has_feature & ~np.isnan(thr) & (yes >= 0) & (no >= 0)
+    miss = np.where(miss >= 0, miss, no)
     features = sorted({f for f, ok in zip(nodes["feature"], split) if ok})
     fidx = {f: i for i, f in enumerate(features)}
     feat = np.array(
@@ -182,7 +179,7 @@ def collect_ensembles(
         combine = kinds.get(str(name))
         if combine not in COMBINE:
             raise ValueError(f"unknown way to combine the trees of model {name!r}")
-        out[str(name)] = _pack(str(name), combine, part.drop(columns=[model_col]))
+        out[str(name)] = packed(str(name), combine, part.drop(columns=[model_col]))
     return out
 
 
@@ -254,10 +251,20 @@ def score(
     return spread(rows).mapInArrow(run, out_schema)
 
 
+def splits(nodes: DataFrame, model_col: str = "model") -> DataFrame:
+    """The nodes that split, each once."""
+    tree = [model_col, "tree"]
+    found = nodes.dropDuplicates([*tree, "node"])
+    exists = found.select(*tree, "node")
+    for child in ("yes_node", "no_node"):
+        found = found.join(exists.withColumnRenamed("node", child), [*tree, child], "left_semi")
+    return found.where("feature IS NOT NULL AND threshold IS NOT NULL")
+
+
 def gain_importance(nodes: DataFrame, model_col: str = "model") -> DataFrame:
     """Mean split gain per model and split feature (boosting importance)."""
     return (
-        nodes.where(F.col("feature").isNotNull())
+        splits(nodes, model_col)
         .groupBy(model_col, "feature")
         .agg(F.avg("gain").alias("importance"))
     )
@@ -267,9 +274,9 @@ def gain_share_importance(nodes: DataFrame, model_col: str = "model") -> DataFra
     """Forest importance: per tree, each feature's share of the tree's total
     split gain (0 for a tree without splits), averaged over all trees, then
     normalised to sum to 1 per model."""
-    splits = nodes.where(F.col("feature").isNotNull())
-    per_tree = splits.groupBy(model_col, "tree", "feature").agg(F.sum("gain").alias("g"))
-    tree_tot = splits.groupBy(model_col, "tree").agg(F.sum("gain").alias("gt"))
+    inner = splits(nodes, model_col)
+    per_tree = inner.groupBy(model_col, "tree", "feature").agg(F.sum("gain").alias("g"))
+    tree_tot = inner.groupBy(model_col, "tree").agg(F.sum("gain").alias("gt"))
     n_trees = nodes.groupBy(model_col).agg(F.countDistinct("tree").alias("nt"))
     share = per_tree.join(tree_tot, [model_col, "tree"]).select(
         model_col, "feature", F.coalesce(F.try_divide("g", "gt"), F.lit(0.0)).alias("s")

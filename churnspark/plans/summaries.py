@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from churnspark.columns import CARD, SALES_COLUMNS, TS
 from churnspark.operators import summaries as sm
 from churnspark.session import job_dir
-from churnspark.sinks import write_table
 from churnspark.sources.tables import read_table
+from churnspark.streaming import buckets as bk
 from churnspark.streaming import state as st
 
 FILE = "ARCHIVO"
@@ -36,20 +36,24 @@ def batch_summaries(spark: SparkSession, root: str) -> DataFrame:
     return sm.public(file_summaries(spark, root), [FILE, CARD])
 
 
-def upsert_summaries(spark: SparkSession, merged: DataFrame, table: str) -> DataFrame:
+def upsert_summaries(spark: SparkSession, merged: DataFrame, table: str, buckets: int = 32) -> DataFrame:
     """Store summaries by card: a card's new summary replaces its stored one,
-    other cards stay. A new version is written and marked ready last, so a
-    failed run leaves the table as it was."""
+    other cards stay. Only buckets of the new cards are written, and a failed
+    run leaves the table as it was."""
     latest = st.latest_ready(spark, table)
-    rows = merged
-    if latest is not None:
-        side = lambda df, name: df.select(CARD, F.struct(*df.columns).alias(name))
-        both = side(spark.read.parquet(latest), "old").join(side(merged, "new"), CARD, "full")
-        rows = both.select(F.coalesce("new", "old").alias("row")).select("row.*")
-    path = st.version_path(table, 0 if latest is None else st.version_number(latest) + 1)
-    write_table(rows, path)
-    st.commit(spark, path)
-    return spark.read.parquet(path)
+    version = 0 if latest is None else st.version_number(latest) + 1
+    order, name = "_version", "summaries"
+
+    def newest(tables: bk.Tables) -> bk.Tables:
+        rows = tables[name]
+        return {name: rows.groupBy(CARD).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")}
+
+    new = merged.withColumn(order, F.lit(version).cast("bigint"))
+    bk.write_version(spark, table, version, {name: new}, CARD, newest, buckets=buckets)
+    index = bk.read_index(spark, table)
+    rows = {name: bk.read_rows(spark, table, index, name, new.schema)}
+    once = all(len(versions) == 1 for versions in index.held_by[name].values())
+    return (rows if once else newest(rows))[name].drop(order)
 
 
 def merge_summaries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

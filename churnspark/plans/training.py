@@ -42,6 +42,7 @@ from churnspark.columns import (
 from churnspark.functions.bands import check_thresholds, risk_band
 from churnspark.operators import dataset as ds
 from churnspark.operators import metrics, models, trees
+from churnspark.operators.boosting import vector_entries
 from churnspark.operators.features import churn_labels, customer_features, reference_value
 from churnspark.operators.split import TEST, TRAIN, stratified_split
 from churnspark.plans.stored_models import StoredModels, mean_abs_shap, shap_long
@@ -89,7 +90,7 @@ class Trained:
 
     def nodes(self) -> DataFrame:
         spark = self.split.sparkSession
-        return models.node_table(spark, self.fitted, self.path, self.prepared.inputs, self.model)
+        return models.node_table(spark, self.fitted, self.path, self.prepared.inputs)
 
 
 def prepare(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS) -> Prepared:
@@ -108,7 +109,7 @@ def prepare_features(spark: SparkSession, features: DataFrame) -> Prepared:
     shared_dir(spark)
     features = features.checkpoint()
     levels = ds.fit_levels(features)
-    return Prepared(features, levels, models.assemble(features, ds.input_expressions(levels)))
+    return Prepared(features, levels, models.assemble_features(features, levels))
 
 
 def split_customers(prepared: Prepared, test_size: float = DEFAULT_TEST_SIZE,
@@ -120,9 +121,7 @@ def split_customers(prepared: Prepared, test_size: float = DEFAULT_TEST_SIZE,
 def content_key(prepared: Prepared) -> str:
     """Row count and an order-independent hash of every card, label and
     input vector: equal data gives an equal key, whatever its source."""
-    from pyspark.ml.functions import vector_to_array
-
-    h = F.xxhash64(F.col(CARD), F.col(LABEL), vector_to_array(F.col(models.VECTOR)))
+    h = F.xxhash64(F.col(CARD), F.col(LABEL), vector_entries(F.col(models.VECTOR)))
     row = prepared.assembled.agg(
         F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")
     ).first()
@@ -131,7 +130,7 @@ def content_key(prepared: Prepared) -> str:
 
 def _model_dir(spark: SparkSession, prepared: Prepared, model: str, seed: int,
                test_size: float, partitions: int, overrides: dict) -> str:
-    settings = {**(models.GBT_DEFAULTS if model == "gbt" else models.RF_DEFAULTS), **overrides}
+    settings = models.settings_of(model, overrides)
     spec = json.dumps(
         [content_key(prepared), model, seed, test_size, partitions, sorted(settings.items()),
          prepared.inputs, spark.version],
@@ -152,10 +151,10 @@ def train(spark: SparkSession, prepared: Prepared, model: str = "gbt", seed: int
     partitions = models.training_partitions(train_ids.count())
     path = _model_dir(spark, prepared, model, seed, test_size, partitions, overrides)
     if reuse and path_exists(spark, path + "/_READY"):
-        return Trained(prepared, split, model, models.load_fitted(path, model), path)
+        return Trained(prepared, split, model, models.load_fitted(spark, path, prepared.inputs, model), path)
     rows = models.stable_layout(prepared.assembled.join(train_ids, CARD), partitions)
-    fitted = models.fit(rows, model, seed, **overrides)
-    fitted.write().overwrite().save(path)
+    fitted = models.fit(rows, prepared.inputs, model, seed, **overrides)
+    models.save_fitted(spark, fitted, path)
     mark_done(spark, path)
     return Trained(prepared, split, model, fitted, path)
 
@@ -373,7 +372,7 @@ def train_and_score(spark: SparkSession, prepared: Prepared, output: str, model:
     """Fit, evaluate on the holdout, score every card and export the
     predictions, importances and metrics (and SHAP importances if asked)."""
     thr = check_thresholds(thresholds)
-    trained = train(spark, prepared, model, seed, test_size, reuse=True, **overrides)
+    trained = train(spark, prepared, model, seed, test_size, **overrides)
     paths = {t: os.path.join(output, t) for t in
              (PREDICTIONS_TABLE, IMPORTANCES_TABLE, METRICS_TABLE)}
     scored = customer_scores(trained, thr).drop(LABEL)
@@ -461,16 +460,16 @@ def temporal_validation(spark: SparkSession, root: str, model: str = "gbt", seed
 
     def active(features: DataFrame, later: DataFrame) -> DataFrame:
         rows = features.where(F.col(LABEL) == 0).drop(LABEL).join(later.select(CARD, LABEL), CARD)
-        return models.assemble(rows, inputs)
+        return models.assemble_features(rows, levels)
 
     before, between = features_at(2 * DEFAULT_CHURN_DAYS), features_at(DEFAULT_CHURN_DAYS)
-    inputs = ds.input_expressions(ds.fit_levels(before))
+    levels = ds.fit_levels(before)
     known = active(before, between).checkpoint()
     classes = {r[LABEL]: r["count"] for r in known.groupBy(LABEL).count().collect()}
     if len(classes) < 2:
         raise ValueError(f"both classes are needed to train, got {classes}")
     rows = models.stable_layout(known, models.training_partitions(sum(classes.values())))
-    fitted = models.fit(rows, model, seed, **overrides)
+    fitted = models.fit(rows, ds.input_columns(levels), model, seed, **overrides)
     p = F.col("p_abandono")
     scored = models.churn_probability(fitted, active(between, churn_labels(sales))).select(
         CARD, p, metrics.predicted_class(p).alias("prediccion"), LABEL).checkpoint()

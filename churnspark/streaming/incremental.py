@@ -1,26 +1,27 @@
 """Incremental customer summaries kept current as sales files land.
 
-Sales files are read as a stream. Every micro-batch merges its lines into
-the stored per-card summary (see :mod:`churnspark.operators.summaries`) and
-writes a new version of three tables:
-
-* ``summary``: the merged per-card summary, plus ``_net_old``, the card's
-  exact net spend on lines already known to fall before the 90-day window;
-* ``recent``: net spend per card and sale time for the lines still inside
-  the window (strictly after ``ref`` minus 90 days);
-* ``ref``: the reference date so far, the latest sale time seen.
-
-``ref`` never decreases, so a line that falls out of the window stays out:
-it moves from ``recent`` into ``_net_old`` for good. Late lines are merged
-like any other. Finalising the latest version therefore gives exactly the
-batch features over all lines, whatever the batch sizes or arrival order.
-Progress lives in the stream's checkpoint and versions are written per batch
-id, so a stop, restart or replayed batch never double counts.
+Sales files are read as a stream. Every micro-batch adds a delta of its own
+lines to two tables in hash buckets of the card (see
+:mod:`churnspark.streaming.buckets`):
+
+* ``summary``: per-card summaries (see :mod:`churnspark.operators.summaries`),
+  plus ``_net_old``, net spend known to fall before the 90-day window;
+* ``recent``: net spend per card and sale time.
+
+Summaries merge to the same result in any order, so a batch costs what its own
+lines cost; only buckets with many deltas are merged, by a batch that touches
+them. The reference date so far, the latest sale time seen, never decreases.
+So when a bucket is merged, spend that has fallen out of the window moves from
+``recent`` into ``_net_old`` for good. Finalising the tables therefore gives
+exactly the batch features over all lines, whatever the batch sizes or arrival
+order. Progress lives in the stream's checkpoint and versions are written per
+batch id, so a stop, restart or replayed batch never double counts.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,82 +31,63 @@ from churnspark.operators import summaries as sm
 from churnspark.operators.features import recent_flag
 from churnspark.sinks import write_table
 from churnspark.sources.tables import bind_sales_columns, clean_sales
+from churnspark.streaming import buckets as bk
 from churnspark.streaming import state as st
 
 SUMMARY, RECENT, REF = "summary", "recent", "ref"
+MONEY = "decimal(38,4)"
 
 
-def _empty(spark: SparkSession) -> tuple[DataFrame, DataFrame, object]:
-    sales = spark.createDataFrame([], SALES_DDL)
-    summary = sm.summarize(sales).withColumn("_net_old", F.lit(0).cast("decimal(38,4)"))
-    recent = sales.select(CARD, TS, F.col(NET).cast("decimal(38,4)").alias("_net"))
-    return summary, recent, None
+def _delta(sales: DataFrame) -> bk.Tables:
+    """Both tables over some cleaned sales lines."""
+    return {SUMMARY: sm.summarize(sales).withColumn("_net_old", F.lit(0).cast(MONEY)),
+            RECENT: sales.groupBy(CARD, TS).agg(F.sum(NET).cast(MONEY).alias("_net"))}
 
 
-def _read_version(spark: SparkSession, path: str | None):
-    if path is None:
-        return _empty(spark)
-    summary = spark.read.parquet(os.path.join(path, SUMMARY))
-    recent = spark.read.parquet(os.path.join(path, RECENT))
-    ref = spark.read.parquet(os.path.join(path, REF)).first()["ref"]
-    return summary, recent, ref
+def _merged(tables: bk.Tables, ref: datetime | None, trend_days: int) -> bk.Tables:
+    """One summary per card, and recent spend inside the window only."""
+    inside = recent_flag(F.col(TS), F.lit(ref).cast("timestamp_ntz"), trend_days) if ref else F.lit(True)
+    recent = tables[RECENT].groupBy(CARD, TS).agg(F.sum("_net").cast(MONEY).alias("_net"))
+    old = tables[SUMMARY].select(CARD, "_net_old").unionByName(
+        recent.where(~inside).select(CARD, F.col("_net").alias("_net_old"))).groupBy(CARD).agg(
+        F.sum("_net_old").cast(MONEY).alias("_net_old"))
+    return {SUMMARY: sm.merge(tables[SUMMARY].drop("_net_old")).join(old, CARD, "left"), RECENT: recent.where(inside)}
+
+
+def _reference(index: bk.Index | None) -> datetime | None:
+    known = index.facts.get(REF) if index else None
+    return datetime.fromisoformat(known) if known else None
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str,
-                trend_days: int = DEFAULT_TREND_DAYS) -> None:
-    """Merge one micro-batch of sales lines into the stored state."""
-    target = st.version_path(state, batch_id)
-    if st.is_ready(spark, target):
+                trend_days: int = DEFAULT_TREND_DAYS, buckets: int = 32) -> None:
+    """Add one micro-batch of sales lines to the stored state."""
+    if st.is_ready(spark, st.version_path(state, batch_id)):
         return
-    prev_summary, prev_recent, prev_ref = _read_version(
-        spark, st.latest_ready(spark, state, before=batch_id)
-    )
     sales = clean_sales(bind_sales_columns(batch))
-    batch_ref = sales.agg(F.max(TS)).first()[0]
-    refs = [r for r in (prev_ref, batch_ref) if r is not None]
-    ref = max(refs) if refs else None
-
-    batch_summary = sm.summarize(sales).withColumn("_net_old", F.lit(0).cast("decimal(38,4)"))
-    stacked = prev_summary.unionByName(batch_summary)
-    merged = sm.merge(stacked.drop("_net_old"))
-
-    detail = (
-        prev_recent.unionByName(
-            sales.groupBy(CARD, TS).agg(F.sum(NET).cast("decimal(38,4)").alias("_net"))
-        )
-        .groupBy(CARD, TS)
-        .agg(F.sum("_net").cast("decimal(38,4)").alias("_net"))
-    )
-    ref_col = F.lit(ref).cast("timestamp_ntz")
-    inside = recent_flag(F.col(TS), ref_col, trend_days) if ref is not None else F.lit(True)
-    moved = detail.where(~inside).groupBy(CARD).agg(F.sum("_net").alias("_moved"))
-    old = (
-        stacked.select(CARD, "_net_old")
-        .unionByName(moved.withColumnRenamed("_moved", "_net_old"))
-        .groupBy(CARD)
-        .agg(F.sum("_net_old").cast("decimal(38,4)").alias("_net_old"))
-    )
-    summary = merged.join(old, CARD, "left")
-    write_table(summary, os.path.join(target, SUMMARY))
-    write_table(detail.where(inside), os.path.join(target, RECENT))
-    write_table(
-        spark.createDataFrame([(ref,)], "ref timestamp_ntz"), os.path.join(target, REF)
-    )
-    st.commit(spark, target)
+    refs = [r for r in (_reference(bk.read_index(spark, state, batch_id)), sales.agg(F.max(TS)).first()[0]) if r]
+    ref = max(refs, default=None)
+    bk.write_version(spark, state, batch_id, _delta(sales), CARD, lambda tables: _merged(tables, ref, trend_days),
+                     {REF: ref.isoformat() if ref else None}, buckets)
 
 
 def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
-        files_per_batch: int = 1, trend_days: int = DEFAULT_TREND_DAYS) -> None:
-    """Process every sales file landed so far, then stop (restartable)."""
+        files_per_batch: int = 1, trend_days: int = DEFAULT_TREND_DAYS, buckets: int = 32) -> None:
+    """Process every sales file landed so far, then stop (restartable).
+    ``buckets`` is fixed by the first batch; a bucket should suit one task."""
+    sweeper = bk.Sweeper(spark, state)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, batch_id, state, trend_days, buckets)
+        sweeper.written(batch_id)
+
     stream = (
         spark.readStream.schema(SALES_DDL)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
     query = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: apply_batch(spark, df, bid, state, trend_days)
-        )
+        stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -113,33 +95,31 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
     query.awaitTermination()
 
 
-def _latest(spark: SparkSession, state: str):
-    path = st.latest_ready(spark, state)
-    if path is None:
+def _current(spark: SparkSession, state: str, trend_days: int = DEFAULT_TREND_DAYS) -> tuple[bk.Tables, datetime | None]:
+    """Both tables merged over all buckets, and the reference date."""
+    index = bk.read_index(spark, state)
+    if index is None:
         raise ValueError(f"no summary has been written under {state}")
-    return _read_version(spark, path)
+    empty, ref = _delta(spark.createDataFrame([], SALES_DDL)), _reference(index)
+    rows = {name: bk.read_rows(spark, state, index, name, part.schema) for name, part in empty.items()}
+    return _merged(rows, ref, trend_days), ref
 
 
 def current_summaries(spark: SparkSession, state: str) -> DataFrame:
-    """The published per-card summaries of the latest version."""
-    summary, _, _ = _latest(spark, state)
-    return sm.public(summary)
+    """The published per-card summaries over all lines so far."""
+    return sm.public(_current(spark, state)[0][SUMMARY])
 
 
 def current_reference_date(spark: SparkSession, state: str) -> DataFrame:
-    _, _, ref = _latest(spark, state)
-    return spark.createDataFrame([(ref,)], "ref timestamp_ntz")
+    return spark.createDataFrame([(_current(spark, state)[1],)], "ref timestamp_ntz")
 
 
-def current_features(spark: SparkSession, state: str,
-                     churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+def current_features(spark: SparkSession, state: str, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
     """The 21-column latest-profile features, finalised at the current ref."""
-    summary, recent, ref = _latest(spark, state)
-    period = (
-        recent.groupBy(CARD).agg(F.sum("_net").alias("_recent"))
-        .join(summary.select(CARD, F.col("_net_old").alias("_earlier")), CARD, "full")
-    )
-    return sm.finalize(summary, period, F.lit(ref).cast("timestamp_ntz"), churn_days)
+    tables, ref = _current(spark, state)
+    period = tables[RECENT].groupBy(CARD).agg(F.sum("_net").alias("_recent")).join(
+        tables[SUMMARY].select(CARD, F.col("_net_old").alias("_earlier")), CARD, "full")
+    return sm.finalize(tables[SUMMARY], period, F.lit(ref).cast("timestamp_ntz"), churn_days)
 
 
 def store_features(spark: SparkSession, state: str, output: str,

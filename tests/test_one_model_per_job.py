@@ -15,7 +15,7 @@ SALES = """FCH_FECHA timestamp_ntz, COD_FARMACIA_SAP string, REGION string, COD_
 def fits(monkeypatch):
     """Seeds of the models that are fitted."""
     seeds, fit = [], models.fit
-    monkeypatch.setattr(models, "fit", lambda rows, kind, seed, **o: seeds.append(seed) or fit(rows, kind, seed, **o))
+    monkeypatch.setattr(models, "fit", lambda rows, inputs, kind, seed, **o: seeds.append(seed) or fit(rows, inputs, kind, seed, **o))
     return seeds
 
 

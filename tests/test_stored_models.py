@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from churnspark.operators.tree_shap import expected_value, shap_values
-from churnspark.operators.trees import _pack
+from churnspark.operators.trees import packed
 from churnspark.plans import stored_models as q
 from tests.oracle import assert_same
 
@@ -31,10 +31,22 @@ def test_matches_duckdb(spark, sf001, query, sql):
     assert assert_same(query(spark, sf001), sf001, sql, TABLES, rel=1e-9) > 0
 
 
-def test_scores_on_odd_rows(spark, odd):
+def test_odd_node_tables(spark, odd):
     assert assert_same(
         q.score_with_stored_model(spark, odd), odd, q.SCORE_WITH_STORED_MODEL_SQL, TABLES
     ) > 0
+    assert assert_same(
+        q.stored_model_gain_importance(spark, odd), odd, q.STORED_MODEL_GAIN_IMPORTANCE_SQL, TABLES, rel=1e-9
+    ) > 0
+
+
+def test_a_split_needs_no_node_for_missing_values():
+    nodes = _tiny_trees()
+    nodes.loc[0, "missing_node"] = None  # still a split
+    nodes.loc[1, "no_node"] = None  # now a leaf without a value
+    ens = packed("tiny", "mean", nodes)
+    X = np.array([[4.0, 1.0, 0.0], [np.nan, 1.0, 0.0]])
+    assert np.allclose(ens.raw(X), [(0.0 - 0.4) / 2, (0.9 - 0.4) / 2])
 
 
 def test_shap_laws_on_stored_models(spark, sf0001):
@@ -102,7 +114,7 @@ def _tiny_trees():
 
 @pytest.mark.parametrize("combine", ["logit_sum", "mean"])
 def test_shap_matches_brute_force(combine):
-    ens = _pack("tiny", combine, _tiny_trees())
+    ens = packed("tiny", combine, _tiny_trees())
     X = np.array(
         [[4.0, 1.0, 0.0], [6.0, 3.0, 1.0], [9.0, 2.0, 0.5], [5.0, np.nan, 0.2], [8.0, 0.0, 0.6]]
     )
@@ -114,7 +126,7 @@ def test_shap_matches_brute_force(combine):
 
 def test_unused_feature_gets_zero():
     nodes = _tiny_trees()
-    ens = _pack("tiny", "logit_sum", nodes)
+    ens = packed("tiny", "logit_sum", nodes)
     X = np.array([[4.0, 1.0, 0.0]])
     assert ens.features == ["a", "b", "c"]
     phi = shap_values(ens, X)

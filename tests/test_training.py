@@ -48,11 +48,11 @@ def test_small_models_follow_node_table_laws(spark, sf0001, scratch_dir):
     prepared = training.prepare(spark, sf0001)
     inputs = prepared.inputs
     train = prepared.assembled
-    for kind, kw in [("gbt", {"maxIter": 5}), ("rf", {"numTrees": 4})]:
-        fitted = models.fit(models.stable_layout(train, 1), kind, 42, **kw)
+    for kind, kw in [("gbt", {"rounds": 5}), ("rf", {"numTrees": 4})]:
+        fitted = models.fit(models.stable_layout(train, 1), inputs, kind, 42, **kw)
         path = f"{scratch_dir}/{kind}"
-        fitted.write().overwrite().save(path)
-        nodes = models.node_table(spark, fitted, path, inputs, kind)
+        models.save_fitted(spark, fitted, path)
+        nodes = models.node_table(spark, fitted, path, inputs)
         pdf = nodes.toPandas()
         assert set(pdf.feature.dropna()) <= set(inputs)
         splits = pdf[pdf.feature.notna()]
