@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 TABLES = 3
 WIDTH = 4
-PER_SHARD = 3
+SHARD_WIDTH = 4
+PER_SHARD = 2
 GROUP_WORDS = 16
 
 
@@ -96,13 +97,16 @@ def _differing(a: Column, b: Column, width: int) -> Column:
 def differing_paragraphs(a: Column, b: Column) -> Column:
     """How many digests only one of two digest arrays has.
 
-    First by the fingerprints themselves; on failure by a table per about
-    ``PER_SHARD`` digests, and any of these that fails by one four times as
-    wide. What even that leaves closed is compared directly.
+    If the least and the greatest digest are the same, few are likely to
+    differ, and the fingerprints themselves may do. Otherwise, or on failure,
+    there is a table per about ``PER_SHARD`` digests, and any of these that
+    fails is followed by one four times as wide. What even that leaves closed
+    is compared directly.
     """
+    close = (F.array_min(a) == F.array_min(b)) & (F.array_max(a) == F.array_max(b))
     shards = F.floor(F.sqrt(F.greatest(F.size(a), F.size(b)) / PER_SHARD)).cast("int") + 1
     directly = lambda x, y: F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
-    by_table = lambda x, y: F.coalesce(_differing(x, y, WIDTH), _differing(x, y, 4 * WIDTH), directly(x, y))
+    by_table = lambda x, y: F.coalesce(_differing(x, y, SHARD_WIDTH), _differing(x, y, 4 * SHARD_WIDTH), directly(x, y))
 
     def dealt(x: Column, y: Column, n: Column, key, count) -> Column:
         """Sum of ``count`` over ``n`` parts of both arrays, dealt by ``key``."""
@@ -112,7 +116,7 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
 
     by_shard = lambda n: dealt(a, b, n, lambda d: d, lambda x, y: dealt(
         x, y, n, lambda d: F.shiftrightunsigned(d, 40), by_table))
-    return F.coalesce(_differing(a, b, WIDTH), _let(shards, by_shard))
+    return F.coalesce(F.when(close, _differing(a, b, WIDTH)), _let(shards, by_shard))
 
 
 def likeness(a: Column, b: Column) -> Column:
