@@ -12,16 +12,18 @@ A node is a split when it has a feature, a threshold and both children, and
 these exist; any other node is a leaf, whose null value counts as 0. Where a
 split has no node for missing values, they go to ``no_node``.
 
-A model's node count is bounded by trees x 2^depth and does not grow with
-the data, so the node table is collected once (its size is checked),
-packed into flat NumPy arrays and broadcast. Rows are routed through every
-tree at once inside ``mapInArrow``, one Arrow batch at a time.
+Trees are collected in groups of a bounded number of nodes, packed into flat
+NumPy arrays and broadcast. Rows are routed through all trees of a group at
+once inside ``mapInArrow``, one Arrow batch at a time. Both scores and SHAP
+values are sums over trees, so a model of any size is applied group by group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -161,16 +163,30 @@ def _max_depth(ens: Ensemble) -> int:
     raise ValueError(f"tree structure of model {ens.name!r} has a cycle")
 
 
+def tree_groups(nodes: DataFrame, model_col: str = "model", most_nodes: int = MAX_NODES) -> list[DataFrame]:
+    """The node table cut into ones of at most ``most_nodes`` rows, or of one
+    tree if that has more. Only a count per tree is brought to the driver."""
+    groups: list[dict[str, list[int]]] = []
+    room = 0
+    for model, tree, n in sorted(nodes.groupBy(model_col, "tree").count().collect()):
+        if not groups or n > room:
+            groups.append({})
+            room = most_nodes
+        room -= n
+        groups[-1].setdefault(model, [tree, tree])[1] = tree
+
+    def among(group: dict[str, list[int]]) -> Column:
+        return reduce(or_, [(F.col(model_col) == m) & F.col("tree").between(*ends) for m, ends in group.items()])
+
+    return [nodes.where(among(group)) for group in groups]
+
+
 def collect_ensembles(
     nodes: DataFrame,
     kinds: Mapping[str, str] = STORED_MODEL_KINDS,
     model_col: str = "model",
-    max_nodes: int = MAX_NODES,
 ) -> dict[str, Ensemble]:
-    """Collect a (size-checked) node table of one or more models."""
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"node table has {n} rows, more than the {max_nodes} allowed")
+    """Collect one of the :func:`tree_groups` of a node table."""
     pdf = nodes.select(model_col, *NODE_COLUMNS).dropDuplicates(
         [model_col, "tree", "node"]
     ).toPandas()
@@ -217,40 +233,47 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= want else rows.repartition(want)
 
 
-def score(
-    rows: DataFrame,
-    ensembles: Mapping[str, Ensemble],
-    keep: Sequence[str],
-) -> DataFrame:
-    """Churn probability of every row under every ensemble.
+def leaf_sums(rows: DataFrame, ensembles: Mapping[str, Ensemble], union: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Summed leaf values of every row under every ensemble.
 
-    ``rows`` holds the ``keep`` columns and ``_x<i>`` inputs in
-    :func:`feature_union` order. One output row per input row and model:
-    ``keep..., model, p_abandono``.
+    ``rows`` holds the ``keep`` columns and ``_x<i>`` inputs in the order of
+    ``union``. One output row per input row and model: ``keep..., model, total``.
     """
-    union = feature_union(ensembles)
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast(dict(ensembles))
-    keep = list(keep)
+    bc = rows.sparkSession.sparkContext.broadcast(dict(ensembles))
+    keep, union = list(keep), list(union)
     in_schema = rows.select(*keep).schema
-    out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in in_schema)}, model string, p_abandono double"
+    out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in in_schema)}, model string, total double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = bc.value
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             X = feature_matrix(batch, len(union))
-            for name, ens in models.items():
-                cols = [union.index(f) for f in ens.features]
-                p = ens.probability(X[:, cols])
+            for name, ens in bc.value.items():
+                total = ens.value[ens.leaves(X[:, [union.index(f) for f in ens.features]])].sum(axis=1)
                 arrays = [batch.column(k) for k in keep]
-                arrays += [pa.array([name] * batch.num_rows, pa.string()), pa.array(p, pa.float64())]
-                yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "model", "p_abandono"])
+                arrays += [pa.array([name] * batch.num_rows, pa.string()), pa.array(total, pa.float64())]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "model", "total"])
 
     return spread(rows).mapInArrow(run, out_schema)
 
 
+def probabilities(sums: DataFrame, tree_counts: Mapping[str, int], kinds: Mapping[str, str]) -> DataFrame:
+    """``p_abandono`` in place of the ``total`` of all trees."""
+    total, p = F.col("total"), F.lit(None).cast("double")
+    for name, n in tree_counts.items():
+        value = 1 / (1 + F.exp(-total)) if kinds[name] == "logit_sum" else total / n
+        p = F.when(F.col("model") == name, value).otherwise(p)
+    return sums.withColumn("p_abandono", p).drop("total")
+
+
+def score(rows: DataFrame, ensembles: Mapping[str, Ensemble], keep: Sequence[str]) -> DataFrame:
+    """Churn probability of every row under every ensemble, for models of one
+    group; inputs are in :func:`feature_union` order."""
+    sums = leaf_sums(rows, ensembles, feature_union(ensembles), keep)
+    return probabilities(sums, {k: e.n_trees for k, e in ensembles.items()}, {k: e.combine for k, e in ensembles.items()})
+
+
 def splits(nodes: DataFrame, model_col: str = "model") -> DataFrame:
     """The nodes that split, each once."""
     tree = [model_col, "tree"]

@@ -260,8 +260,7 @@ def explainer(trained: Trained) -> StoredModels:
     """The fitted model with its customers, ready for TreeSHAP."""
     model, prepared = trained.model, trained.prepared
     nodes = trained.nodes().withColumn("model", F.lit(model))
-    ensembles = trees.collect_ensembles(nodes, {model: "logit_sum" if model == "gbt" else "mean"})
-    return StoredModels(prepared.features, prepared.levels, ensembles, nodes)
+    return StoredModels(prepared.features, prepared.levels, nodes, {model: "logit_sum" if model == "gbt" else "mean"})
 
 
 def mean_shap(trained: Trained) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from churnspark.operators import trees
 from churnspark.operators.tree_shap import expected_value, shap_values
 from churnspark.operators.trees import packed
 from churnspark.plans import stored_models as q
@@ -53,7 +54,7 @@ def test_shap_laws_on_stored_models(spark, sf0001):
     models = q.load(spark, sf0001)
     long = q.shap_long(models, models.rows()).toPandas()
     scored = q.scores(models).toPandas()
-    for name, ens in models.ensembles.items():
+    for name, ens in trees.collect_ensembles(models.nodes).items():
         part = long[long.model == name]
         assert set(part.feature) == set(ens.features)
         total = part.groupby("COD_NRO_TARJETA").shap.sum()
@@ -63,6 +64,17 @@ def test_shap_laws_on_stored_models(spark, sf0001):
         assert diff < 1e-8
 
 
+def test_groups_of_trees_add_up(spark, sf0001):
+    whole, cut = q.load(spark, sf0001), q.load(spark, sf0001, most_nodes=20_000)
+    assert len(whole.groups) == 1 and len(cut.groups) > 3
+    assert sum(g.count() for g in cut.groups) == whole.nodes.count()
+    a, b = ({(r[0], r[1]): r[2] for r in q.scores(m).collect()} for m in (whole, cut))
+    assert a == pytest.approx(b, rel=1e-9)
+    few = whole.rows().orderBy("COD_NRO_TARJETA").limit(20).checkpoint()
+    a, b = ({(r[0], r[1]): r[2] for r in q.mean_abs_shap(m, few).collect()} for m in (whole, cut))
+    assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
 def _brute(ens, x):
     def expv(i, S):
         f = ens.feat[i]

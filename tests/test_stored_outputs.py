@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnspark.columns import CARD, LABEL
-from churnspark.operators import trees
 from churnspark.operators.features import latest_profile_features
 from churnspark.plans import stored_models, summaries, training
 from churnspark.sources.tables import read_sales
@@ -54,8 +53,8 @@ def test_shap_importance_is_the_mean_over_cards(spark, sf0001):
     means = {(r["model"], r["feature"]): r["mean_abs_shap"] for r in stored_models.mean_abs_shap(models, rows).collect()}
     each = stored_models.shap_long(models, rows).groupBy("model", "feature").agg(F.avg(F.abs("shap")).alias("m"))
     assert {(r["model"], r["feature"]): pytest.approx(r["m"]) for r in each.collect()} == means
-    assert len(means) == sum(len(e.features) for e in models.ensembles.values())
-    assert trees.feature_union(models.ensembles)
+    assert len(means) == sum(map(len, models.split_features.values()))
+    assert models.union
 
 
 def test_an_export_that_lands_again_is_ignored(spark, scratch_dir):
