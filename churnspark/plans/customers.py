@@ -25,7 +25,7 @@ from churnspark.columns import (
     TS,
 )
 from churnspark.operators import features as feat
-from churnspark.operators import retention
+from churnspark.operators import flow, retention
 from churnspark.sources.tables import read_sales
 
 SALES_TABLE = "pos_lines"
@@ -207,6 +207,13 @@ def idle_episodes(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHUR
     return retention.idle_episodes(_sales(spark, root), churn_days)
 
 
+def monthly_customer_flow(spark: SparkSession, root: str, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+    """Customers gained, won back and lost in every month, and how many were
+    active at its start and end: whether the customer base grows."""
+    sales = _sales(spark, root)
+    return flow.monthly_flow(sales, feat.reference_value(sales), churn_days)
+
+
 def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     """Churned customers by deciles of net spend, with the spend lost."""
     churned = _metrics(spark, root, ["MNT_NETO_TOT", LABEL]).where(F.col(LABEL) == 1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from churnspark.columns import BANDS, CARD, DEFAULT_THRESHOLDS, LABEL, RECENCY
 from churnspark.functions.bands import check_thresholds, risk_band
 from churnspark.operators import features as feat
 from churnspark.operators import metrics
-from churnspark.session import job_dir
-from churnspark.sinks import read_metrics_json, write_metrics_json
+from churnspark.session import job_dir, shared_dir
+from churnspark.sinks import read_metrics_json, write_metrics_json, write_table
 from churnspark.sources.tables import read_sales, read_table
 
 RUN = "ID_CORRIDA"
@@ -143,6 +144,32 @@ def risk_band_migration(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("clientes"))
 
 
+def calibrate_scores(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each run's scores as churn chances that fit the outcomes of the run before.
+
+    The curve is the non-decreasing one nearest to those outcomes, linear
+    between neighbouring scores. Without outcomes the chance is null; the first
+    run has no rows. Curves are stored with the run that they were applied to.
+    """
+    shared_dir(spark)
+    output = output or job_dir(spark, "calibrate_scores")
+    scored = _scores(spark, root).where(F.col(SCORE).isNotNull()).dropDuplicates([CARD, RUN])
+    known = scored.where(F.col(LABEL).isNotNull()).groupBy(RUN, SCORE).agg(
+        F.avg(LABEL).alias("rate"), F.count(F.lit(1)).cast("double").alias("n")).checkpoint()
+    runs = [r[0] for r in scored.select(RUN).distinct().orderBy(RUN).collect()]
+    found, curves = scored.where("false").select(CARD, RUN, SCORE, F.lit(None).cast("double").alias("p_calibrada")), []
+    for before, run in zip(runs, runs[1:]):
+        rows, outcomes = scored.where(F.col(RUN) == run).select(CARD, RUN, SCORE), known.where(F.col(RUN) == before)
+        if outcomes.isEmpty():
+            found = found.unionByName(rows.withColumn("p_calibrada", F.lit(None).cast("double")))
+            continue
+        curve = IsotonicRegression(featuresCol=SCORE, labelCol="rate", weightCol="n", predictionCol="p_calibrada").fit(outcomes)
+        curves += zip([run] * len(curve.boundaries), map(float, curve.boundaries), map(float, curve.predictions))
+        found = found.unionByName(curve.transform(rows))
+    write_table(spark.createDataFrame(curves, f"{RUN} bigint, {SCORE} double, p_calibrada double"), output)
+    return found
+
+
 ENRICH_COLUMNS = [RECENCY, LABEL, "FRECUENCIA_MENSUAL", "TICKET_PROMEDIO"]
 
 
