@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnspark.llm.storage import unused_name
 from churnspark.llm.words import word_count
 
 BATCHES_PER_CHUNK = 64
@@ -47,18 +48,20 @@ def packed(docs: DataFrame, buckets: int = 16, token_budget: int = 65_536,
            keep: Sequence[str] = ()) -> DataFrame:
     """Batch of every row: ``doc_id``, ``n_tokens``, ``bucket``,
     ``padded_length``, ``batch``, and before them the columns named in ``keep``.
+    A name that is kept already is lengthened by ``_``.
 
     Tokens are words here. No batch, at padded length, exceeds
     ``token_budget``, except that a longer document is a batch of its own.
     The histogram is exact up to 127 tokens and has 64 steps per doubling
     beyond, so it stays small whatever the data; counts and longest lengths
     in it are exact. Nulls and empty texts have length 0; repeated rows are
-    packed as often as they occur; without rows the result is empty. A batch
+    packed as often as they occur, in different batches where their chunk has
+    enough; without rows the result is empty. A batch
     that ends a chunk of about ``BATCHES_PER_CHUNK`` batches can be partly
     filled.
     """
-    rows = docs.select(*keep, *(["doc_id"] if "doc_id" not in keep else []),
-                       word_count(F.col("text")).alias("n_tokens"))
+    kept = [*keep, *(["doc_id"] if "doc_id" not in keep else [])]
+    rows = docs.select(F.struct(*kept).alias("kept"), "doc_id", word_count(F.col("text")).alias("n_tokens"))
     n = F.col("n_tokens")
     step = F.pow(F.lit(2), F.greatest(F.lit(0), F.length(F.bin(n)) - 7)).cast("bigint")
     steps = rows.select(n, (n - n % step).alias("step")).groupBy("step").agg(
@@ -73,7 +76,10 @@ def packed(docs: DataFrame, buckets: int = 16, token_budget: int = 65_536,
     bucket = F.coalesce(*[F.when(n <= end, F.lit(i)) for i, end in enumerate(ends)])
     dealt = rows.withColumn("bucket", bucket).withColumn(
         "deal", F.xxhash64("doc_id", "n_tokens", F.lit(1))).withColumn("chunk", F.pmod("deal", pick(chunks)))
-    place = F.row_number().over(Window.partitionBy("bucket", "chunk").orderBy("deal")) - 1
-    return dealt.withColumn("place", F.floor(place / pick(fits))).select(
-        *keep, *(["doc_id"] if "doc_id" not in keep else []), "n_tokens", "bucket",
-        pick(ends).alias("padded_length"), F.concat_ws("-", "bucket", "chunk", "place").alias("batch"))
+    chunk = Window.partitionBy("bucket", "chunk")
+    batches = F.ceil(F.count(F.lit(1)).over(chunk) / pick(fits))
+    place = F.pmod(F.row_number().over(chunk.orderBy("deal")), batches)  # copies follow each other
+    names = {c: unused_name(docs.select(*kept), c) for c in ("n_tokens", "bucket", "padded_length", "batch")}
+    return dealt.withColumn("place", place).select(
+        "kept.*", n.alias(names["n_tokens"]), F.col("bucket").alias(names["bucket"]), pick(ends).alias(names["padded_length"]),
+        F.concat_ws("-", "bucket", "chunk", "place").alias(names["batch"]))

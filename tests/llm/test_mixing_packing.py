@@ -70,3 +70,12 @@ def test_batches_hold_every_row_within_the_budget(spark):
         batches.setdefault(r.batch, []).append(r.padded_length)
     assert all(sum(b) <= 60 and len(set(b)) == 1 for b in batches.values())
     assert packed(docs(spark).limit(0)).count() == 0
+
+
+def test_kept_columns_may_have_any_name_and_copies_part(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS doc_id", "repeat('word ', 10) AS text", "'a' AS bucket", "7 AS n_tokens", "8 AS chunk")
+    found = packed(rows, token_budget=100, keep=rows.columns)
+    assert found.columns == ["doc_id", "text", "bucket", "n_tokens", "chunk", "n_tokens_", "bucket_", "padded_length", "batch"]
+    assert found.where("bucket = 'a' AND n_tokens = 7 AND chunk = 8 AND n_tokens_ = 10").count() == 3000
+    assert found.groupBy("batch").count().agg({"count": "max"}).first()[0] <= 10
+    assert found.groupBy("doc_id", "batch").count().where("count > 1").count() == 0
