@@ -50,48 +50,61 @@ def _add(cell: Column, n: Column, key: Column, check: Column) -> Column:
                     cell["key"].bitwiseXOR(key).alias("key"), cell["check"].bitwiseXOR(check).alias("check"))
 
 
-def _cells(digests: Column, width: int) -> Column:
+def _cells(digests: Column, width: int, taken_out: Column | None = None) -> Column:
     """All tables' cells. A digest belongs to a table's cell if its bits under
     ``mask`` are ``slot``; a cell holds the number of its digests, and these
-    and their checks combined by XOR."""
+    and their checks combined by XOR. The table of ``taken_out`` is subtracted
+    cell by cell."""
     long = lambda x: F.lit(x).cast("bigint")
     empty = F.array(*[
         F.struct(long((width - 1) << (18 * t)).alias("mask"), long(i << (18 * t)).alias("slot"), F.lit(0).alias("n"),
                  long(0).alias("key"), F.lit(0).alias("check"))
         for t in range(TABLES) for i in range(width)])
-    return F.transform(empty, lambda cell: F.aggregate(
-        F.filter(digests, lambda d: d.bitwiseAND(cell["mask"]) == cell["slot"]), cell,
-        lambda c, d: _add(c, F.lit(1), d, _check(d))))
 
+    def filled(cell: Column, start: Column, values: Column, n: int) -> Column:
+        return F.aggregate(F.filter(values, lambda d: d.bitwiseAND(cell["mask"]) == cell["slot"]), start,
+                           lambda c, d: _add(c, F.lit(n), d, _check(d)))
 
-def _peeled(cells: Column, most: Column) -> Column:
+    if taken_out is None:
+        return F.transform(empty, lambda cell: filled(cell, cell, digests, 1))
+    return F.transform(empty, lambda cell: filled(cell, filled(cell, cell, digests, 1), taken_out, -1))
+
+
+def _peeled(cells: Column, width: int, most: Column) -> Column:
     """Number of digests recovered from a difference of at most ``most``, or
-    null if cells are left that no step can open."""
-    is_open = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"]))
+    null if cells are left that no step can open.
 
-    def take(state: Column, single: Column) -> Column:
-        rest = F.transform(state["cells"], lambda c: F.when(
-            single["key"].bitwiseAND(c["mask"]) == c["slot"],
-            _add(c, -single["n"], single["key"], single["check"])).otherwise(c))
-        return F.struct(rest.alias("cells"), (state["found"] + 1).alias("found"))
+    Usually every digest lies alone in some cell, so one step finds all. They
+    are all if their XOR is that of one table's cells. Otherwise they are taken
+    out, which opens further cells, and so on.
+    """
+    is_open = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"]))
+    xor = lambda values, start: F.aggregate(values, start, lambda total, key: total.bitwiseXOR(key))
 
     def step(state: Column, _: Column) -> Column:
-        return _let(F.get(F.filter(state["cells"], is_open), F.lit(0)),
-                    lambda single: F.when(single.isNull(), state).otherwise(take(state, single)))
+        return _let(F.array_distinct(F.transform(F.filter(state["cells"], is_open), lambda c: F.struct(
+            c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check")))), lambda singles: F.when(
+                F.size(singles) == 0, state).otherwise(F.struct(
+                    F.transform(state["cells"], lambda c: F.aggregate(
+                        F.filter(singles, lambda s: s["key"].bitwiseAND(c["mask"]) == c["slot"]), c,
+                        lambda rest, s: _add(rest, -s["n"], s["key"], s["check"]))).alias("cells"),
+                    (state["found"] + F.size(singles)).alias("found"))))
 
     turns = F.when(most > 0, F.sequence(F.lit(1), most)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(
+    in_turns = F.aggregate(
         turns, F.struct(cells.alias("cells"), F.lit(0).alias("found")), step,
         lambda end: F.when(F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), end["found"]))
+    everything = xor(F.slice(cells, 1, width)["key"], F.lit(0).cast("bigint"))
+    return _let(F.array_distinct(F.filter(cells, is_open)["key"]), lambda singles: F.when(
+        xor(singles, everything) == 0, F.size(singles)).otherwise(in_turns))
 
 
 def _differing(a: Column, b: Column, width: int) -> Column:
     """Digests recovered from the difference of two tables. If no cell is
     empty there are too many for the table, and peeling isn't tried."""
-    difference = F.zip_with(_cells(a, width), _cells(b, width), lambda x, y: _add(x, -y["n"], y["key"], y["check"]))
     most = F.least(F.size(a) + F.size(b), F.lit(TABLES * width))
-    return _let(difference, lambda cells: F.when(
-        F.exists(cells, lambda c: c["key"] == 0), _peeled(cells, most)))
+    return _let(_cells(a, width, b), lambda cells: F.when(
+        F.exists(cells, lambda c: c["key"] == 0), _peeled(cells, width, most)))
 
 
 def differing_paragraphs(a: Column, b: Column) -> Column:
