@@ -60,6 +60,14 @@ class _Tree:
             n += 1
         return n
 
+    def is_full(self, turns: list[tuple[str, str]], max_symbols: int) -> bool:
+        """Whether so much stands beside the beginning shared with ``turns``
+        that a new tree may repeat that beginning."""
+        n = self.shared(turns)
+        last = self.segments[self.path[n - 1]] if n else None
+        repeated = last["position"] + last["stop"] - last["start"] if last else 0
+        return self.size - repeated >= max(max_symbols, repeated)
+
     def add(self, conv_id: int, turns: list[tuple[str, str]]) -> None:
         n = self.shared(turns)
         del self.path[n:], self.turns[n:]
@@ -98,7 +106,7 @@ def _grow(frames: Iterable[pd.DataFrame], encode, max_symbols: int, max_conversa
     for frame in frames:
         for conv_id, turns in zip(frame["conv_id"], frame["turns"]):
             turns = [(t["role"], t["text"]) for t in turns]
-            full = tree and (tree.size >= max_symbols or len(tree.conversations) >= max_conversations)
+            full = tree and (tree.is_full(turns, max_symbols) or len(tree.conversations) >= max_conversations)
             if tree and (full or not tree.shared(turns)):
                 rows.append(tree.row())
                 size += tree.size
@@ -118,8 +126,9 @@ def chat_trees(turns: DataFrame, encode: Callable[[str], Sequence[int]] | None =
 
     One row per tree: its ``text`` (or, with ``encode``, its ``token_ids``), its
     ``segments`` and the last segment of each of its ``conversations``.
-    Offsets count code points, or tokens with ``encode``. A tree that has
-    reached ``max_symbols`` or ``max_conversations`` ends, and the next one
+    Offsets count code points, or tokens with ``encode``. A tree ends when it
+    holds ``max_conversations``, or ``max_symbols`` beside what the next
+    conversation shares with it, and at least as many as that; the next tree
     repeats the turns they share; no conversation is cut. A null role or text
     is empty. Rows with the same turn number are all turns, ordered by role
     and text; those without a number come first, rows without ``conv_id`` are

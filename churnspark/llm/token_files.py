@@ -8,26 +8,36 @@ how far into a document each block begins.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+TASK_BYTES = 1 << 27
 _BLOCKS = pa.schema([("file", pa.string()), ("block", pa.int64()), ("tokens", pa.int64()),
                      ("stops", pa.list_(pa.int64()))])
 
 
+def _read(path: str, start: int, size: int) -> bytes:
+    """Bytes of a file from ``start``, from any file system that Arrow knows."""
+    system, name = FileSystem.from_uri(quote(re.sub(r"^file:/+", "file:///", path), safe=":/@"))
+    with system.open_input_file(name) as file:
+        return file.read_at(size, start)
+
+
 def _search(batches: Iterable[pa.RecordBatch], separator: int, dtype: str, block_tokens: int) -> Iterator[pa.RecordBatch]:
+    size = block_tokens * np.dtype(dtype).itemsize
     for batch in batches:
-        for path, content in zip(batch.column(0), batch.column(1)):
-            ids = np.frombuffer(content.as_buffer(), dtype=dtype)
-            for i, start in enumerate(range(0, max(len(ids), 1), block_tokens)):
-                block = ids[start:start + block_tokens]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([path.as_py()]), pa.array([i], pa.int64()), pa.array([len(block)], pa.int64()),
-                    pa.array([np.flatnonzero(block == separator)], pa.list_(pa.int64()))], schema=_BLOCKS)
+        for path, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ids = np.frombuffer(_read(path, block * size, size), dtype=dtype)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([path]), pa.array([block], pa.int64()), pa.array([len(ids)], pa.int64()),
+                pa.array([np.flatnonzero(ids == separator)], pa.list_(pa.int64()))], schema=_BLOCKS)
 
 
 def stitched(blocks: DataFrame) -> DataFrame:
@@ -64,11 +74,17 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, dtype: st
 
     ``dtype`` is NumPy's name of how an id is stored. Two separators in a row
     enclose an empty document; an empty file has none; a file that is cut
-    inside an id fails the job. One file has to fit a task's memory, and at
-    most 2 GB.
+    inside an id fails the job. Files may have any size: their blocks are
+    spread over tasks, each of which reads only its own bytes. Executors open
+    the files through Arrow, so these must lie on storage they all reach.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    blocks = files.mapInArrow(
+    files = spark.read.format("binaryFile").load(folder).select("path", "length")
+    size = block_tokens * np.dtype(dtype).itemsize
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
+    places = files.where("length > 0").select(
+        F.col("path").alias("file"), F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block"))
+    blocks = places.repartition(int(tasks), "file", "block").mapInArrow(
         lambda batches: _search(batches, separator, dtype, block_tokens),
         "file string, block bigint, tokens bigint, stops array<bigint>")
     return stitched(blocks)

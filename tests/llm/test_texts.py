@@ -112,7 +112,20 @@ def test_chat_trees_share_turns_and_read_back(spark):
     assert chat_tree.conversations_in(small).count() == 4 and chat_tree.chat_trees(table.limit(0)).count() == 0
 
 
+def test_long_common_beginnings_are_written_once(spark):
+    start = "made up for the test " * 50
+    rows = [(c, i, r, t) for c in range(20) for i, (r, t) in enumerate([("user", start), ("assistant", f"answer {c}")])]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").coalesce(1)
+    frames = [table.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias(
+        "turns")).orderBy("conv_id").toPandas()]
+    trees = [tree for frame in chat_tree._grow(frames, None, 100, 4096) for tree in frame["text"]]
+    assert len(trees) == 1 and trees[0].count(start) == 1
+    assert all(trees[0].count(f"answer {c}<") == 1 for c in range(20))
+
+
 def test_token_files_give_every_document(spark, tmp_path):
+    tmp_path = tmp_path / "100% of a b"
+    tmp_path.mkdir()
     lengths = [[3, 0, 0, 25, 1], [40], [0], []]
     for i, file in enumerate(lengths):
         ids = [x for n in file for x in [*range(1, n + 1), 9999]]
