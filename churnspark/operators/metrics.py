@@ -16,8 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,37 +215,29 @@ def _average_precision(
     return _ap_from_ranked(_ranked(_score_counts(df, keys, score, label), keys, buckets), keys)
 
 
+def _score_bin(score: Column, per_fold: int) -> Column:
+    """Number of a score's bin, rising with the score.
+
+    Bins narrow towards 0 and 1: each spans 1 / ``per_fold`` of the distance
+    to the nearer of both. All scores within 1e-12 of an end share its bin,
+    and NaN is above all numbers.
+    """
+    fold = lambda distance: F.floor(F.log(F.greatest(distance, F.lit(1e-12))) * per_fold)
+    return F.when(F.isnan(score), F.lit(1 << 40)).when(score < 0.5, fold(score)).otherwise(-fold(1.0 - score))
+
+
 def _approx_roc_auc(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 2048
+    df: DataFrame, keys: Sequence[str], score: str, label: str, per_fold: int = 10_000
 ) -> DataFrame:
-    """Cheap ROC AUC from an equi-depth histogram of the scores.
-
-    Bucket edges are approximate quantiles of each group's own scores, so a
-    bucket holds about 1/bins of them whatever the distribution; pairs inside
-    one bucket count half. The error is at most half the share of pairs that
-    fall in the same bucket (about 1/(2 bins) for untied scores; tied scores
-    are counted exactly). One quantile pass, then one aggregation to at most
-    ``2 bins`` rows per group. The edges of all groups, 8 bytes each, go to
-    every task, which suits thousands of groups.
+    """Cheap ROC AUC from one count of the scores, from 0 to 1, by bin.
+
+    Pairs inside one bin count half, as if tied, so the error is at most half
+    the share of (positive, negative) pairs whose scores differ by less than
+    1 / ``per_fold`` of their distance to 0 or 1. A group has at most 60
+    ``per_fold`` bins however many rows it has.
     """
     y = F.col(label)
-    group = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
-    shares = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
-    quantiles = df.where(F.col(score).isNotNull()).groupBy(group.alias("_g")).agg(
-        F.percentile_approx(score, shares, 10 * bins).alias("_q")).collect()
-    edges = {r["_g"]: np.unique(r["_q"]) for r in quantiles}
-
-    @F.pandas_udf("bigint")
-    def bucket(groups: pd.Series, scores: pd.Series) -> pd.Series:
-        out = np.zeros(len(scores), dtype=np.int64)
-        values = scores.to_numpy(dtype=float)
-        for name, at in groups.groupby(groups).indices.items():
-            own, v = edges.get(name, np.zeros(0)), values[at]
-            # an edge is a bucket of its own, so scores tied on it stay together
-            out[at] = np.searchsorted(own, v, "left") + np.searchsorted(own, v, "right")
-        return pd.Series(out)
-
-    bucketed = df.where(F.col(score).isNotNull()).withColumn("_b", bucket(group, F.col(score).cast("double")))
+    bucketed = df.where(F.col(score).isNotNull()).withColumn("_b", _score_bin(F.col(score).cast("double"), per_fold))
     hist = bucketed.groupBy(*keys, "_b").agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )
@@ -323,11 +313,11 @@ def average_precision(
 
 
 def approx_roc_auc(
-    df: DataFrame, keys: Sequence[str], score: str, label: str, bins: int = 2048
+    df: DataFrame, keys: Sequence[str], score: str, label: str, per_fold: int = 10_000
 ) -> DataFrame:
     """Histogram ROC AUC per group, for monitoring."""
     g, k = _with_group(df, keys)
-    return _drop_group(_approx_roc_auc(g, k, score, label, bins), keys)
+    return _drop_group(_approx_roc_auc(g, k, score, label, per_fold), keys)
 
 
 def evaluation_report(

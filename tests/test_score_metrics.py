@@ -45,6 +45,22 @@ def test_approx_auc_within_bound(spark, request, folder):
         assert abs(approx[k] - v) <= 0.002 * v
 
 
+@pytest.mark.parametrize("per_fold", [3, 50, 10_000])
+@pytest.mark.parametrize("power", [1, 8, 40])
+def test_approx_auc_errs_by_close_pairs_only(spark, per_fold, power):
+    import random
+
+    rng = random.Random(power)
+    near_zero = [(rng.random() ** power, rng.randint(0, 1)) for _ in range(150)]
+    rows = near_zero + [(1 - p, 1 - y) for p, y in near_zero[:70]] + [(0.0, 1), (0.0, 0), (1.0, 1), (0.5, 0), (0.5, 1)]
+    pairs = [(a, b) for a, y in rows if y == 1 for b, z in rows if z == 0]
+    exact = sum((a > b) + 0.5 * (a == b) for a, b in pairs) / len(pairs)
+    room = lambda a, b: max(min(a, 1 - a), min(b, 1 - b), 1e-12)
+    close = sum(0 < abs(a - b) <= 1.001 * room(a, b) / per_fold for a, b in pairs) / len(pairs)
+    df = spark.createDataFrame(rows, "p double, y int")
+    assert abs(metrics.approx_roc_auc(df, [], "p", "y", per_fold).first()["roc_auc"] - exact) <= close / 2 + 1e-9
+
+
 HAND = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 1), (0.3, 0), (0.1, 0)]
 
 
