@@ -91,6 +91,17 @@ def test_prepared_round_trip_keeps_cards(spark, sf0001, scratch_dir):
     assert a == b
 
 
+def test_stored_levels_that_differ_only_in_case_can_be_trained_on(spark, sf0001, scratch_dir):
+    region = F.col("REGION_MAS_FRECUENTE")
+    features = training.prepare(spark, sf0001).features.withColumn(  # made-up spellings of the same regions
+        "REGION_MAS_FRECUENTE", F.when(F.hash(CARD) % 2 == 0, F.upper(region)).otherwise(F.lower(region)))
+    prepared = training.prepare_features(spark, features)
+    training.write_prepared(spark, prepared, scratch_dir)
+    back = training.train(spark, training.read_prepared(spark, scratch_dir), rounds=2)
+    assert back.fitted.rows == training.train(spark, prepared, rounds=2).fitted.rows
+    assert len({name.lower() for name in back.prepared.inputs}) < len(back.prepared.inputs)
+
+
 def test_threshold_options_are_checked(spark, sf0001):
     with pytest.raises(ValueError):
         training.run_churn_job(spark, sf0001, thresholds=(0.2, 0.4, 1.2))
