@@ -15,6 +15,8 @@ task ever holds a whole group's scores, and no pair of rows is formed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -229,15 +231,22 @@ def _score_bin(score: Column, per_fold: int) -> Column:
 def _approx_roc_auc(
     df: DataFrame, keys: Sequence[str], score: str, label: str, per_fold: int = 10_000
 ) -> DataFrame:
-    """Cheap ROC AUC from one count of the scores, from 0 to 1, by bin.
+    """Cheap ROC AUC from one count of the scores by bin.
 
+    Scores are first stretched so that those of each group reach from 0 to 1.
     Pairs inside one bin count half, as if tied, so the error is at most half
-    the share of (positive, negative) pairs whose scores differ by less than
-    1 / ``per_fold`` of their distance to 0 or 1. A group has at most 60
-    ``per_fold`` bins however many rows it has.
+    the share of (positive, negative) pairs whose stretched scores differ by
+    less than 1 / ``per_fold`` of their distance to 0 or 1. A group has at most
+    60 ``per_fold`` bins however many rows it has.
     """
     y = F.col(label)
-    bucketed = df.where(F.col(score).isNotNull()).withColumn("_b", _score_bin(F.col(score).cast("double"), per_fold))
+    value = F.col(score).cast("double")
+    number = F.when(~F.isnan(value), value)
+    ends = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.min(number).alias("_low"), F.max(number).alias("_high"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    stretched = F.coalesce(F.try_divide(value - F.col("_low"), F.col("_high") - F.col("_low")), value)
+    bucketed = df.where(F.col(score).isNotNull()).join(F.broadcast(ends), same).withColumn("_b", _score_bin(stretched, per_fold))
     hist = bucketed.groupBy(*keys, "_b").agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )
