@@ -84,8 +84,10 @@ def write_version(spark: SparkSession, state: str, version: int, new: Tables, ke
         return
     index = read_index(spark, state, version) or Index(buckets)
     bucket = F.pmod(F.xxhash64(key), F.lit(index.buckets)).cast("int")
-    touched = {r[0] for rows in new.values() for r in rows.select(bucket).distinct().collect()}
-    full = sorted(b for b in touched if index.deltas(b) >= most_deltas)
+    full = [b for b in range(index.buckets) if index.deltas(b) >= most_deltas]
+    if full:
+        touched = {r[0] for rows in new.values() for r in rows.select(bucket).distinct().collect()}
+        full = [b for b in full if b in touched]
     rows = new
     if full:
         old = {name: read_rows(spark, state, index, name, part.schema, full) for name, part in new.items()}

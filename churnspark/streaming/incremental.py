@@ -72,8 +72,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
 
 
 def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
-        files_per_batch: int = 1, trend_days: int = DEFAULT_TREND_DAYS, buckets: int = 32) -> None:
+        files_per_batch: int = 1, trend_days: int = DEFAULT_TREND_DAYS, buckets: int = 32,
+        bytes_per_batch: int | None = None) -> None:
     """Process every sales file landed so far, then stop (restartable).
+    ``bytes_per_batch`` replaces ``files_per_batch`` where files are many.
     ``buckets`` is fixed by the first batch; a bucket should suit one task."""
     sweeper = bk.Sweeper(spark, state)
 
@@ -81,11 +83,7 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
         apply_batch(spark, batch, batch_id, state, trend_days, buckets)
         sweeper.written(batch_id)
 
-    stream = (
-        spark.readStream.schema(SALES_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    stream = st.sized(spark.readStream.schema(SALES_DDL), files_per_batch, bytes_per_batch).parquet(landing)
     query = (
         stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)

@@ -18,12 +18,8 @@ from churnspark.streaming import state as st
 
 
 def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
-        files_per_batch: int = 1) -> None:
-    lines = (
-        spark.readStream.schema(SALES_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+        files_per_batch: int = 1, bytes_per_batch: int | None = None) -> None:
+    lines = st.sized(spark.readStream.schema(SALES_DDL), files_per_batch, bytes_per_batch).parquet(landing)
     ref = lines.where(F.col(TS).isNotNull() & F.col(CARD).isNotNull()).agg(
         F.max(TS).alias("ref")
     )

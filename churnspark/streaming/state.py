@@ -12,10 +12,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from churnspark.session import _fs, mark_done, path_exists
 
 
+def sized(reader: DataStreamReader, files: int, size: int | None) -> DataStreamReader:
+    """A file stream whose batches take ``files`` files each, or with ``size``
+    as many as come to that many bytes. Every batch has a fixed cost, so many
+    small files should share one."""
+    return reader.option("maxBytesPerTrigger", size) if size else reader.option("maxFilesPerTrigger", files)
+
+
 def version_path(state: str, batch_id: int) -> str:
     return os.path.join(state, f"v={int(batch_id):012d}")
 

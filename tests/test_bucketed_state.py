@@ -50,3 +50,10 @@ def test_a_version_writes_only_the_buckets_of_its_cards(spark, scratch_dir):
     assert {r[CARD]: r["n"] for r in stored.collect()} == {**dict(many), "c7": 9.5}
     written = [len(list(Path(scratch_dir).glob(f"v={v:012d}/summaries/bucket=*"))) for v in range(11)]
     assert written[0] > 10 and written[1:] == [1] * 10
+
+
+def test_small_files_share_a_batch(spark, sf0001, landed, scratch_dir):
+    state = f"{scratch_dir}/state"
+    incremental.run(spark, landed, state, f"{scratch_dir}/progress", bytes_per_batch=1 << 30)
+    assert os.listdir(state) == ["v=000000000000"]
+    assert_same(incremental.current_summaries(spark, state), sf0001, summaries.MERGE_SUMMARIES_SQL, ["pos_lines"])
