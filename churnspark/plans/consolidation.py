@@ -18,6 +18,9 @@ from churnspark.sources.tables import read_table
 
 FILE, LOADED = "ARCHIVO", "FCH_CARGA"
 UNIFIED = [CARD, REGION, SEX]
+#: Up to so many replaced spellings of a column go to every task, so that lines
+#: needn't be shuffled to meet them.
+MOST_SENT = 500_000
 
 
 @F.pandas_udf(StringType())
@@ -45,6 +48,15 @@ def replaced_spellings(lines: DataFrame) -> DataFrame:
         "columna", "escrito", "valor")
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """Equal lines as one, with their counts and earliest load. They are
+    shuffled once, by what makes them equal; both counts are taken in place."""
+    per_file = lines.repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS, FILE).agg(
+        F.count(F.lit(1)).alias("n"), F.min(LOADED).alias("t"))
+    return per_file.groupBy(*SALES_COLUMNS).agg(
+        F.max("n").alias("copias"), F.sum("n").alias("recibidas"), F.min("t").alias("primera_carga"))
+
+
 def consolidate_sales_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every sales line once, with how often it counts.
 
@@ -59,21 +71,21 @@ def consolidate_sales_lines(spark: SparkSession, root: str, output: str | None =
     lines = read_table(spark, root, "pos_lines")
     write_table(replaced_spellings(lines), os.path.join(output, "escrituras"))
     replaced = spark.read.parquet(os.path.join(output, "escrituras"))
+    counts = dict(replaced.groupBy("columna").count().collect())
 
     def unified(rows: DataFrame, column: str) -> DataFrame:
         other = replaced.where(F.col("columna") == column).select(
             F.col("escrito").alias(column), F.col("valor").alias("_new"), F.lit(True).alias("_found"))
+        if counts.get(column, 0) <= MOST_SENT:
+            other = F.broadcast(other)
         return rows.join(other, column, "left").withColumn(
             column, F.when(F.col("_found"), F.col("_new")).otherwise(F.col(column))).drop("_new", "_found")
 
-    per_file = reduce(unified, UNIFIED, lines.select(*SALES_COLUMNS, FILE, LOADED)).groupBy(*SALES_COLUMNS, FILE).agg(
-        F.count(F.lit(1)).alias("n"), F.min(LOADED).alias("t"))
-    trusted = per_file.groupBy(*SALES_COLUMNS).agg(
-        F.max("n").alias("copias"), F.sum("n").alias("recibidas"), F.min("t").alias("primera_carga"))
-    write_table(trusted, os.path.join(output, "ventas"))
+    trusted = counted_lines(reduce(unified, UNIFIED, lines.select(*SALES_COLUMNS, FILE, LOADED)))
+    write_table(trusted, os.path.join(output, "ventas"), compression="zstd")
     stored = spark.read.parquet(os.path.join(output, "ventas"))
     write_table(stored.select(*SALES_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copias").cast("int"))).alias("_i")).drop("_i"),
-                os.path.join(output, "pos_lines.parquet"))
+                os.path.join(output, "pos_lines.parquet"), compression="zstd")
     return stored
 
 

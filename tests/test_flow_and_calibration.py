@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnspark.columns import SALES_COLUMNS
 from churnspark.operators.flow import monthly_flow
 from churnspark.plans import customers, scores
-from churnspark.plans.consolidation import CONSOLIDATE_SALES_LINES_SQL, consolidate_sales_lines
+from churnspark.plans.consolidation import CONSOLIDATE_SALES_LINES_SQL, consolidate_sales_lines, counted_lines
 from churnspark.sources.tables import read_sales
 from tests.oracle import assert_same
 
@@ -79,3 +79,8 @@ def test_consolidated_sales(spark, request, folder, scratch_dir):
     assert read_sales(spark, scratch_dir).count() > 0
     spelled = {(r["columna"], r["escrito"]) for r in spark.read.parquet(f"{scratch_dir}/escrituras").collect()}
     assert any(column == "SEXO" and text != text.strip() for column, text in spelled)
+
+
+def test_sales_lines_are_shuffled_once_to_be_counted(spark, sf0001):
+    counted = counted_lines(spark.read.parquet(f"{sf0001}/pos_lines.parquet"))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
