@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from churnspark.operators import trees
-from churnspark.operators.tree_shap import expected_value, shap_values
+from churnspark.operators.tree_shap import _follows, expected_value, shap_values
 from churnspark.operators.trees import packed
 from churnspark.plans import stored_models as q
 from tests.oracle import assert_same
@@ -143,3 +143,11 @@ def test_unused_feature_gets_zero():
     assert ens.features == ["a", "b", "c"]
     phi = shap_values(ens, X)
     assert phi.shape == (1, 3)
+
+
+def test_rows_follow_a_path_by_its_intervals():
+    group = {"feat": np.array([[0, 1]]), "lo": np.array([[-np.inf, 2.0]]), "hi": np.array([[1.0, np.inf]]),
+             "nan_ok": np.array([[True, False]])}
+    columns = np.array([[0.0, 1.0, np.nan], [2.0, 3.0, np.nan]])
+    met = [m[0].tolist() for m in _follows(columns, np.isnan(columns), group, slice(0, 1))]
+    assert met == [[True, False, True], [True, True, False]]
