@@ -68,3 +68,16 @@ def test_an_export_that_lands_again_is_ignored(spark, scratch_dir):
         landed.write.mode("append").parquet(f"{scratch_dir}/landing")
         csv_ingest.run(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/progress")
     assert csv_ingest.ingested_lines(spark, f"{scratch_dir}/out").count() == 1
+
+
+def test_an_export_that_lands_twice_in_one_batch_counts_once(spark, scratch_dir):
+    # made-up exports of one sale each; the first lands twice
+    header = "FCH_FECHA,COD_FARMACIA_SAP,REGION,COD_NRO_TARJETA,EDAD,SEXO,CNT_UNIDADES,MNT_VENTA_BRUTA,MNT_VENTA_NETA,TICKETS"
+    for name in ("a.csv", "b.csv", "a.csv"):
+        lines = [header, "2024-01-05 10:00:00,0001,Norte,000000000001,30,F,1,10.00,9.00,1"]
+        spark.createDataFrame([(name, i + 1, bytearray(x.encode())) for i, x in enumerate(lines)],
+                              "file_name string, line_no bigint, content binary").withColumn(
+            "received_at", F.expr("timestamp_ntz'2024-01-06 00:00:00'")).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    csv_ingest.run(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/progress", files_per_batch=3)
+    rows = csv_ingest.ingested_lines(spark, f"{scratch_dir}/out").select("file_name", "line_no").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", 2), ("b.csv", 2)]
