@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.columns import AGE, CARD, GROSS, NET, REGION, SEX, STORE, TICKETS, TS, UNITS
@@ -45,8 +45,9 @@ def _latest(value: str) -> F.Column:
     ).alias(_LATEST[value])
 
 
-def summarize(sales: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
-    """Internal summary of cleaned sales lines per ``keys``.
+def summarize(sales: DataFrame, keys: Sequence[str] = (CARD,), more: Sequence[Column] = ()) -> DataFrame:
+    """Internal summary of cleaned sales lines per ``keys``, with ``more``
+    aggregates if given.
 
     The store set of one group is bounded by the number of stores.
     """
@@ -61,6 +62,7 @@ def summarize(sales: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
         F.count(NET).alias("N_NETO"),
         F.array_sort(F.collect_set(STORE)).alias("FARMACIAS"),
         *[_latest(c) for c in (REGION, AGE, SEX)],
+        *more,
     )
 
 
@@ -116,8 +118,8 @@ def public(summary: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
 def finalize(summary: DataFrame, period: DataFrame, ref: F.Column, churn_days: int = 90) -> DataFrame:
     """The 21-column latest-profile features from a merged summary.
 
-    ``period`` gives per card ``_recent`` and ``_earlier`` exact net spend
-    relative to ``ref`` (cards absent from it have none).
+    ``_recent`` and ``_earlier``, exact net spend relative to ``ref``, are
+    columns of ``period`` or of the summary (cards absent from ``period`` have none).
     """
     from churnspark.functions.dates import month_of, weekday_of, whole_days
 

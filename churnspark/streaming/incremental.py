@@ -6,13 +6,14 @@ lines to two tables in hash buckets of the card (see
 
 * ``summary``: per-card summaries (see :mod:`churnspark.operators.summaries`),
   plus ``_net_old``, net spend known to fall before the 90-day window;
-* ``recent``: net spend per card and sale time.
+* ``recent``: net spend per card and sale time inside the window.
 
 Summaries merge to the same result in any order, so a batch costs what its own
 lines cost; only buckets with many deltas are merged, by a batch that touches
 them. The reference date so far, the latest sale time seen, never decreases.
-So when a bucket is merged, spend that has fallen out of the window moves from
-``recent`` into ``_net_old`` for good. Finalising the tables therefore gives
+So spend that is outside the window when it lands counts in ``_net_old`` at once,
+and when a bucket is merged, spend that has fallen out of the window moves there
+from ``recent`` for good. Finalising the tables therefore gives
 exactly the batch features over all lines, whatever the batch sizes or arrival
 order. Progress lives in the stream's checkpoint and versions are written per
 batch id, so a stop, restart or replayed batch never double counts.
@@ -23,7 +24,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspark.columns import CARD, DEFAULT_CHURN_DAYS, DEFAULT_TREND_DAYS, FEATURES_TABLE, NET, SALES_DDL, TS
@@ -38,15 +39,22 @@ SUMMARY, RECENT, REF = "summary", "recent", "ref"
 MONEY = "decimal(38,4)"
 
 
-def _delta(sales: DataFrame) -> bk.Tables:
+def _inside(ref: datetime | None, trend_days: int) -> Column:
+    """Whether a sale is in the window that ends at the reference date so far."""
+    return recent_flag(F.col(TS), F.lit(ref).cast("timestamp_ntz"), trend_days) if ref else F.lit(True)
+
+
+def _delta(sales: DataFrame, ref: datetime | None, trend_days: int) -> bk.Tables:
     """Both tables over some cleaned sales lines."""
-    return {SUMMARY: sm.summarize(sales).withColumn("_net_old", F.lit(0).cast(MONEY)),
-            RECENT: sales.groupBy(CARD, TS).agg(F.sum(NET).cast(MONEY).alias("_net"))}
+    inside = _inside(ref, trend_days)
+    old = F.coalesce(F.sum(F.when(~inside, F.col(NET))), F.lit(0)).cast(MONEY).alias("_net_old")
+    return {SUMMARY: sm.summarize(sales, more=[old]),
+            RECENT: sales.where(inside).groupBy(CARD, TS).agg(F.sum(NET).cast(MONEY).alias("_net"))}
 
 
 def _merged(tables: bk.Tables, ref: datetime | None, trend_days: int) -> bk.Tables:
     """One summary per card, and recent spend inside the window only."""
-    inside = recent_flag(F.col(TS), F.lit(ref).cast("timestamp_ntz"), trend_days) if ref else F.lit(True)
+    inside = _inside(ref, trend_days)
     recent = tables[RECENT].groupBy(CARD, TS).agg(F.sum("_net").cast(MONEY).alias("_net"))
     old = tables[SUMMARY].select(CARD, "_net_old").unionByName(
         recent.where(~inside).select(CARD, F.col("_net").alias("_net_old"))).groupBy(CARD).agg(
@@ -67,7 +75,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     sales = clean_sales(bind_sales_columns(batch))
     refs = [r for r in (_reference(bk.read_index(spark, state, batch_id)), sales.agg(F.max(TS)).first()[0]) if r]
     ref = max(refs, default=None)
-    bk.write_version(spark, state, batch_id, _delta(sales), CARD, lambda tables: _merged(tables, ref, trend_days),
+    bk.write_version(spark, state, batch_id, _delta(sales, ref, trend_days), CARD, lambda tables: _merged(tables, ref, trend_days),
                      {REF: ref.isoformat() if ref else None}, buckets)
 
 
@@ -98,7 +106,8 @@ def _current(spark: SparkSession, state: str, trend_days: int = DEFAULT_TREND_DA
     index = bk.read_index(spark, state)
     if index is None:
         raise ValueError(f"no summary has been written under {state}")
-    empty, ref = _delta(spark.createDataFrame([], SALES_DDL)), _reference(index)
+    ref = _reference(index)
+    empty = _delta(spark.createDataFrame([], SALES_DDL), ref, trend_days)
     rows = {name: bk.read_rows(spark, state, index, name, part.schema) for name, part in empty.items()}
     return _merged(rows, ref, trend_days), ref
 
@@ -115,9 +124,8 @@ def current_reference_date(spark: SparkSession, state: str) -> DataFrame:
 def current_features(spark: SparkSession, state: str, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
     """The 21-column latest-profile features, finalised at the current ref."""
     tables, ref = _current(spark, state)
-    period = tables[RECENT].groupBy(CARD).agg(F.sum("_net").alias("_recent")).join(
-        tables[SUMMARY].select(CARD, F.col("_net_old").alias("_earlier")), CARD, "full")
-    return sm.finalize(tables[SUMMARY], period, F.lit(ref).cast("timestamp_ntz"), churn_days)
+    recent = tables[RECENT].groupBy(CARD).agg(F.sum("_net").alias("_recent"))
+    return sm.finalize(tables[SUMMARY].withColumnRenamed("_net_old", "_earlier"), recent, F.lit(ref).cast("timestamp_ntz"), churn_days)
 
 
 def store_features(spark: SparkSession, state: str, output: str,

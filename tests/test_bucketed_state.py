@@ -57,3 +57,18 @@ def test_small_files_share_a_batch(spark, sf0001, landed, scratch_dir):
     incremental.run(spark, landed, state, f"{scratch_dir}/progress", bytes_per_batch=1 << 30)
     assert os.listdir(state) == ["v=000000000000"]
     assert_same(incremental.current_summaries(spark, state), sf0001, summaries.MERGE_SUMMARIES_SQL, ["pos_lines"])
+
+
+def test_spend_outside_the_window_is_not_kept_by_sale_time(spark, scratch_dir):
+    # made-up lines of one card; the second batch lands late and is older than the window
+    for number, days in enumerate([("2024-01-01", "2024-06-01", "2024-06-30"), ("2024-02-01",)]):
+        lines = spark.createDataFrame([("c1", day, 10.0) for day in days], f"{CARD} string, day string, net double").select(
+            CARD, F.col("day").cast("timestamp_ntz").alias("FCH_FECHA"), F.col("net").cast("decimal(18,4)").alias("MNT_VENTA_NETA"),
+            *[F.lit(None).cast("string").alias(c) for c in ("COD_FARMACIA_SAP", "REGION", "SEXO")],
+            *[F.lit(1.0).alias(c) for c in ("EDAD", "CNT_UNIDADES", "TICKETS")], F.lit(None).cast("decimal(18,4)").alias("MNT_VENTA_BRUTA"))
+        incremental.apply_batch(spark, lines, number, scratch_dir)
+    kept = [r["FCH_FECHA"].month for path in Path(scratch_dir).glob("v=*/recent") if list(path.glob("bucket=*"))
+            for r in spark.read.parquet(str(path)).collect()]
+    assert kept == [6, 6]
+    card = incremental.current_features(spark, scratch_dir).first()
+    assert (card["MNT_NETO_TOT"], card["VAR_GASTO_90"]) == (40, pytest.approx(0))
